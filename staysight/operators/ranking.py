@@ -16,6 +16,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staysight.session import stage
+
 _BUCKET = "_range_bucket"
 
 # Largest number of distinct values ranked or buffered inside one task. Beyond
@@ -23,8 +25,9 @@ _BUCKET = "_range_bucket"
 SMALL_TABLE_ROWS = 200_000
 
 
-def fits(df: DataFrame, limit: int = SMALL_TABLE_ROWS) -> bool:
+def fits(df: DataFrame, limit: int | None = None) -> bool:
     """True when ``df`` has at most ``limit`` rows (reads at most limit + 1)."""
+    limit = SMALL_TABLE_ROWS if limit is None else limit
     return df.limit(limit + 1).count() <= limit
 
 
@@ -51,9 +54,12 @@ def prefix_totals(df: DataFrame, order: Sequence[str | Column], group: Sequence[
     group = list(group)
     order_cols = [_as_sort(c) for c in order]
     buckets = _bucket_count(df, num_buckets)
-    ranged = (df.repartitionByRange(buckets, *[F.col(g).asc_nulls_first() for g in group],
-                                    *order_cols)
-              .withColumn(_BUCKET, F.spark_partition_id()))
+    # The range bounds come from a sample drawn when the exchange is planned, so
+    # two reads of one unmaterialised range exchange may disagree. The bucket
+    # column is therefore written once to the checkpoint folder and read back.
+    ranged = stage(df.repartitionByRange(buckets, *[F.col(g).asc_nulls_first() for g in group],
+                                         *order_cols)
+                   .withColumn(_BUCKET, F.spark_partition_id()))
     w_local = (Window.partitionBy(_BUCKET, *group).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged.select(
