@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from staysight import schema
 from staysight.functions.labels import sanitize_feature_name
 from staysight.operators.ranking import prefix_totals, rank_counts
+from staysight.session import stage
 
 ID = schema.ID_COLUMN
 LABEL = schema.LABEL
@@ -410,3 +411,67 @@ def mutual_information(sample: DataFrame, columns: list[str], k: int = 3,
     mi = _digamma(F.col("n").cast("double")) + F.col("pk") - F.col("pn") - F.col("pm")
     return per.select(F.col("feature").alias("feature_name"),
                       F.greatest(mi, F.lit(0.0)).alias("mutual_information"))
+
+
+# ---------------------------------------------------------------- reports
+
+
+def descending_average_rank(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Rank by descending ``value`` (1 = largest), ties sharing their average rank."""
+    neg = df.withColumn("_neg", -F.col(value))
+    counts = neg.groupBy("_neg").agg(F.count(F.lit(1)).alias("ties"))
+    ranked = rank_counts(counts, "_neg").select("_neg", F.col("avg_rank").alias(out))
+    return neg.join(ranked, "_neg", "left").drop("_neg")
+
+
+TARGET_DERIVED = r"hist_cancel_rate|risk_score|high_risk"
+
+
+def selection_report(variance: DataFrame, correlation: DataFrame, information: DataFrame,
+                     importance: DataFrame) -> DataFrame:
+    """Per matrix column: variance, correlation, information, importance, flags, preview rank."""
+    joined = (variance.join(correlation, "feature_name", "left")
+              .join(information, "feature_name", "left").join(importance, "feature_name", "left"))
+    filled = joined.fillna(0.0, ["target_correlation", "abs_target_correlation",
+                                 "mutual_information", "rf_importance"])
+    # Four statistics with long lineages meet here; materialise once before ranking.
+    filled = stage(filled)
+    flagged = filled.withColumns({
+        "has_target_encoded_source": F.col("feature_name").contains("target_encoded"),
+        "is_target_derived_feature": F.col("feature_name").rlike(TARGET_DERIVED),
+    })
+    ranked = descending_average_rank(flagged, "abs_target_correlation", "_r1")
+    ranked = descending_average_rank(ranked, "mutual_information", "_r2")
+    ranked = descending_average_rank(ranked, "rf_importance", "_r3")
+    return ranked.withColumn("overall_preview_rank", F.col("_r1") + F.col("_r2") + F.col("_r3")) \
+        .drop("_r1", "_r2", "_r3").select(
+            "feature_name", "variance", "kept_by_variance_threshold", "target_correlation",
+            "abs_target_correlation", "mutual_information", "rf_importance",
+            "has_target_encoded_source", "is_target_derived_feature", "overall_preview_rank") \
+        .orderBy("overall_preview_rank", "feature_name")
+
+
+def lineage(fitted: "FittedPreparation") -> DataFrame:
+    """(source_column, feature_name) for every matrix column, as the fit created it."""
+    rows = [(c, f"{c}_scaled") for c, _, _ in fitted.moments]
+    rows += [(c, f"{c}_target_encoded") for c in schema.TARGET_ENCODED_INPUTS]
+    rows += [(c, name) for c, _, name in fitted.vocabulary]
+    return fitted.encodings.sparkSession.createDataFrame(rows, "source_column string, feature_name string")
+
+
+def source_scores(report: DataFrame, lineage_df: DataFrame) -> DataFrame:
+    """Per source column: matched matrix columns and the best one by (|corr|, MI, importance)."""
+    joined = lineage_df.join(report, "feature_name", "left")
+    key = F.struct(F.coalesce("abs_target_correlation", F.lit(0.0)),
+                   F.coalesce("mutual_information", F.lit(0.0)),
+                   F.coalesce("rf_importance", F.lit(0.0)), F.col("feature_name"))
+    best = F.max_by(F.struct("feature_name", "abs_target_correlation", "mutual_information",
+                             "rf_importance"), key)
+    grouped = joined.groupBy("source_column").agg(F.count(F.lit(1)).alias("matched_features"),
+                                                  best.alias("b"))
+    return grouped.select("source_column", F.col("matched_features").cast("long"),
+                          F.col("b.feature_name").alias("best_feature"),
+                          F.coalesce("b.abs_target_correlation", F.lit(0.0)).alias("best_abs_target_correlation"),
+                          F.coalesce("b.mutual_information", F.lit(0.0)).alias("best_mutual_information"),
+                          F.coalesce("b.rf_importance", F.lit(0.0)).alias("best_rf_importance")) \
+        .orderBy("source_column")

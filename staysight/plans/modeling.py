@@ -165,7 +165,58 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocessing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key sizes of the model preparation as (metric, value)."""
+    return preprocessing_summary_of(prepare(spark, data_dir))
+
+
+def _report(p: Preparation) -> DataFrame:
+    info = stage(M.mutual_information(p.matrix.join(p.sample, ID), p.kept))
+    imp = forest.importances(p.model, p.kept, p.matrix.sparkSession)
+    return M.selection_report(p.variance, p.correlation, info, imp)
+
+
+def feature_selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variance, correlation, information and importance per matrix column, with a preview rank."""
+    return _report(prepare(spark, data_dir))
+
+
+def source_feature_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The selection report rolled up to the source columns the matrix came from."""
+    p = prepare(spark, data_dir)
+    return M.source_scores(stage(_report(p)), M.lineage(p.fitted))
+
+
+def run_modeling_dataset(p: Preparation, output_dir: str) -> DataFrame:
+    """Write the kept matrix with label and split, per split and whole; return the whole."""
+    data = p.matrix.select(ID, *p.kept, schema.LABEL, "dataset_split")
+    write_parquet(data, f"{output_dir}/by_split", partition_by=["dataset_split"])
+    path = write_parquet(data, f"{output_dir}/all")
+    return p.matrix.sparkSession.read.parquet(path)
+
+
+def modeling_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scaled, encoded and filtered model matrix of every cleaned booking."""
+    return run_modeling_dataset(prepare(spark, data_dir), work_dir(spark, "modeling-dataset"))
+
+
+def run_prepare_model_data(spark: SparkSession, data_dir: str,
+                           output_dir: str | None = None) -> DataFrame:
+    """Split, encode, scale, filter and score; write the dataset, model and reports."""
+    out = output_dir or work_dir(spark, "model")
     p = prepare(spark, data_dir)
+    run_modeling_dataset(p, f"{out}/modeling_dataset")
+    p.model.write().overwrite().save(f"{out}/forest_model")
+    report = stage(_report(p))
+    write_csv(report, f"{out}/feature_selection_report", single_file=True)
+    scored = stage(forest.score(p.model, p.matrix, p.kept))
+    write_csv(M.auc_by_split(scored, "cancel_probability"), f"{out}/forest_auc", single_file=True)
+    write_csv(M.split_report(p.split), f"{out}/split_report", single_file=True)
+    summary = preprocessing_summary_of(p)
+    write_csv(summary, f"{out}/preprocessing_summary", single_file=True)
+    return summary
+
+
+def preprocessing_summary_of(p: Preparation) -> DataFrame:
+    spark = p.split.sparkSession
     sizes = {r["dataset_split"]: r["rows"] for r in M.split_report(p.split).collect()}
     f = p.fitted
     metrics = [
@@ -181,3 +232,8 @@ def preprocessing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         ("features_after_variance_filter", float(len(p.kept))),
     ]
     return spark.createDataFrame(metrics, "metric string, value double")
+
+
+def prepare_model_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full model preparation job; returns its size summary."""
+    return run_prepare_model_data(spark, data_dir)

@@ -71,3 +71,15 @@ def key_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct values of each text column of the cleaned bookings."""
     return quality.category_cardinality(cleaned_bookings(spark, data_dir))
+
+
+def approx_adr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketched quartile fences of the daily rate, for very large inputs."""
+    from staysight.operators.approx import approx_fences
+    return approx_fences(_raw(spark, data_dir), "adr")
+
+
+def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing counts and sketched distinct counts per source column."""
+    from staysight.operators.approx import approx_profile
+    return approx_profile(_raw(spark, data_dir))
