@@ -31,12 +31,16 @@ def approx_fences(df: DataFrame, col: str = "adr") -> DataFrame:
 
 
 def approx_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Exact missing counts and sketched distinct counts of every column, in one scan."""
+    """Exact missing counts and sketched distinct counts of every column, in one scan.
+
+    Values are unpivoted to (column, text) pairs so one sketch per column is
+    kept per task and merged after a tiny shuffle.
+    """
     columns = columns or source_columns(df)
-    row = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"{c}__m") for c in columns],
-                 *[F.approx_count_distinct(c, DISTINCT_RSD).alias(f"{c}__d") for c in columns])
-    stacked = row.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__m").cast("long").alias("missing_count"),
-                 F.col(f"{c}__d").cast("long").alias("approx_unique_count")) for c in columns]))
-        .alias("r")).select("r.*")
-    return stacked.orderBy(F.col("missing_count").desc(), "column_name")
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+        for c in columns])).alias("p")).select("p.*")
+    per = pairs.groupBy("column_name").agg(
+        F.count_if(F.col("value").isNull()).cast("long").alias("missing_count"),
+        F.approx_count_distinct("value", DISTINCT_RSD).cast("long").alias("approx_unique_count"))
+    return per.orderBy(F.col("missing_count").desc(), "column_name")

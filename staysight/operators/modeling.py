@@ -251,16 +251,32 @@ class FittedPreparation:
 
 
 def fit_preparation(split: DataFrame) -> FittedPreparation:
-    check_numeric_inputs(split)
-    g = training_mean(split)
-    enc = target_encoding_fit(split)
+    """Fit every preparation step on the training rows.
+
+    Null counts per split, the training label mean and the scaling moments
+    come from one aggregate pass; encodings and the vocabulary from two more.
+    """
+    columns = schema.SCALED_INPUTS
+    train = F.col("dataset_split") == "train"
+    aggs = [F.avg(F.when(train, F.col(LABEL).cast("double"))).alias("_g")]
+    for c in columns:
+        x = F.col(c).cast("double")
+        aggs += [F.avg(F.when(train, x)).alias(f"{c}__m"), F.stddev_pop(F.when(train, x)).alias(f"{c}__s")]
+        aggs += [F.count_if(F.col(c).isNull() & (F.col("dataset_split") == s)).alias(f"{c}__null_{s}")
+                 for s in schema.SPLITS]
+    row = split.agg(*aggs).first()
+    bad = [(c, s, row[f"{c}__null_{s}"]) for c in columns for s in schema.SPLITS
+           if row[f"{c}__null_{s}"]]
+    if bad:
+        raise NullInputError(f"missing numeric inputs (column, split, count): {bad}")
+    moments = []
+    for c in columns:
+        sd = row[f"{c}__s"]
+        moments.append((c, row[f"{c}__m"], 1.0 if not sd else sd))
+    enc = stage(target_encoding_fit(split))
     vocab = [(r["source_column"], r["value"], r["feature_name"])
              for r in one_hot_vocabulary(split).collect()]
-    moments = [(r["column_name"], r["mean"], r["divisor"])
-               for r in standard_scale_fit(split).collect()]
-    order = {c: i for i, c in enumerate(schema.SCALED_INPUTS)}
-    moments.sort(key=lambda m: order[m[0]])
-    return FittedPreparation(g, enc, vocab, moments)
+    return FittedPreparation(row["_g"], enc, vocab, moments)
 
 
 def model_matrix(split: DataFrame, fitted: FittedPreparation) -> DataFrame:
@@ -272,33 +288,41 @@ def model_matrix(split: DataFrame, fitted: FittedPreparation) -> DataFrame:
     return encoded.select(ID, LABEL, "dataset_split", *[v.alias(k) for k, v in cols.items()])
 
 
-def _long_stats(train: DataFrame, columns: list[str]) -> DataFrame:
+def matrix_statistics(train: DataFrame, columns: list[str]) -> DataFrame:
+    """Per matrix column over training rows: population variance, min, max, and the
+    covariance and standard deviations needed for the correlation with the label.
+
+    The columns are unpivoted into (feature, value) pairs and aggregated by
+    feature, so one pass with a handful of aggregates serves any width.
+    """
     y = F.col(LABEL).cast("double")
-    aggs = []
-    for c in columns:
-        x = F.col(c)
-        aggs += [F.var_pop(x).alias(f"{c}__var"), F.min(x).alias(f"{c}__min"),
-                 F.max(x).alias(f"{c}__max"), F.covar_pop(x, y).alias(f"{c}__cov"),
-                 F.stddev_pop(x).alias(f"{c}__sd")]
-    row = train.agg(F.stddev_pop(y).alias("_ysd"), *aggs)
-    return row.select("_ysd", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature_name"), F.col(f"{c}__var").alias("variance"),
-                 F.col(f"{c}__min").alias("mn"), F.col(f"{c}__max").alias("mx"),
-                 F.col(f"{c}__cov").alias("cov"), F.col(f"{c}__sd").alias("sd"))
-        for c in columns])).alias("r")).select("_ysd", "r.*")
+    long = train.select(y.alias("_y"), F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature_name"), F.col(c).cast("double").alias("x"))
+        for c in columns])).alias("p")).select("_y", "p.*")
+    return long.groupBy("feature_name").agg(
+        F.var_pop("x").alias("variance"), F.min("x").alias("mn"), F.max("x").alias("mx"),
+        F.covar_pop("x", "_y").alias("cov"), F.stddev_pop("x").alias("sd"),
+        F.stddev_pop("_y").alias("_ysd"))
 
 
-def variance_filter(matrix: DataFrame, columns: list[str]) -> DataFrame:
-    stats = _long_stats(train_rows(matrix), columns)
+def variance_of(stats: DataFrame) -> DataFrame:
     return stats.select("feature_name", "variance",
                         (F.col("mx") > F.col("mn")).alias("kept_by_variance_threshold"))
 
 
-def target_correlation(matrix: DataFrame, kept: list[str]) -> DataFrame:
-    stats = _long_stats(train_rows(matrix), kept)
+def correlation_of(stats: DataFrame) -> DataFrame:
+    kept = stats.where(F.col("mx") > F.col("mn"))
     corr = F.coalesce(F.try_divide(F.col("cov"), F.col("sd") * F.col("_ysd")), F.lit(0.0))
-    return stats.select("feature_name", corr.alias("target_correlation"),
-                        F.abs(corr).alias("abs_target_correlation"))
+    return kept.select("feature_name", corr.alias("target_correlation"),
+                       F.abs(corr).alias("abs_target_correlation"))
+
+
+def variance_filter(matrix: DataFrame, columns: list[str]) -> DataFrame:
+    return variance_of(matrix_statistics(train_rows(matrix), columns))
+
+
+def target_correlation(matrix: DataFrame, kept: list[str]) -> DataFrame:
+    return correlation_of(matrix_statistics(train_rows(matrix), kept))
 
 
 def correlation_matrix(train: DataFrame, columns: list[str]) -> DataFrame:

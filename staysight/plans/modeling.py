@@ -30,9 +30,16 @@ class Preparation:
     def matrix(self) -> DataFrame:
         return stage(M.model_matrix(self.split, self.fitted))
 
+    @cached_property
+    def stats(self) -> DataFrame:
+        """One statistics row per matrix column (a small table, collected once)."""
+        computed = M.matrix_statistics(M.train_rows(self.matrix), self.fitted.matrix_columns)
+        rows = computed.collect()
+        return self.matrix.sparkSession.createDataFrame(rows, computed.schema)
+
     @cached_property
     def variance(self) -> DataFrame:
-        return M.variance_filter(self.matrix, self.fitted.matrix_columns)
+        return M.variance_of(self.stats)
 
     @cached_property
     def kept(self) -> list[str]:
@@ -41,7 +48,7 @@ class Preparation:
 
     @cached_property
     def correlation(self) -> DataFrame:
-        return M.target_correlation(self.matrix, self.kept)
+        return M.correlation_of(self.stats)
 
     @cached_property
     def model(self):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from staysight import schema
 from staysight.functions import dates
-from staysight.sources.csv_feed import parse_feed
+from staysight.sources.csv_feed import parse_feed, write_by_file
 from staysight.streaming.tables import read_table, upsert
 
 ID = schema.ID_COLUMN
@@ -130,17 +130,8 @@ def csv_ingest(lines: DataFrame, output_dir: str, checkpoint_dir: str) -> DataFr
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_feed(batch)
-        conf = "spark.sql.sources.partitionOverwriteMode"
-        previous = spark.conf.get(conf, None)
-        spark.conf.set(conf, "dynamic")
-        try:
-            parsed.accepted.write.mode("overwrite").partitionBy("file_name").parquet(accepted_path)
-            parsed.quarantined.write.mode("overwrite").partitionBy("file_name").parquet(quarantine_path)
-        finally:
-            if previous is None:
-                spark.conf.unset(conf)
-            else:
-                spark.conf.set(conf, previous)
+        write_by_file(parsed.accepted, accepted_path)
+        write_by_file(parsed.quarantined, quarantine_path)
 
     _run(lines, sink, f"{checkpoint_dir}/csv_ingest", mode="append")
     try:
