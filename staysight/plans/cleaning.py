@@ -12,8 +12,12 @@ from staysight.sources.tables import read_bookings
 
 
 def clean_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw booking lines turned into the cleaned booking table."""
-    return cleaned_bookings(spark, data_dir)
+    """Raw booking lines turned into the cleaned booking table, stored as Parquet and CSV.
+
+    The stage counts are stored beside it; the stored cleaned table is returned.
+    """
+    from staysight.plans.tables import run_clean_bookings_job
+    return run_clean_bookings_job(spark, data_dir)
 
 
 def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +53,12 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def modeling_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned bookings without the outcome columns that reveal the label."""
-    return cleaning.drop_leakage(cleaned_bookings(spark, data_dir))
+    """Cleaned bookings without the outcome columns that reveal the label, stored as Parquet."""
+    from staysight.session import work_dir
+    from staysight.sources.sinks import write_parquet
+    path = write_parquet(cleaning.drop_leakage(cleaned_bookings(spark, data_dir)),
+                         f"{work_dir(spark, 'modeling-base')}/modeling_base")
+    return spark.read.parquet(path)
 
 
 def narrow_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,8 +75,11 @@ def candidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """70/20/10 split of cleaned bookings by label, seed 42."""
-    return _split(spark, data_dir).select(ID, "dataset_split")
+    """70/20/10 split of cleaned bookings by label, seed 42; rows and label rate per split
+    are stored beside it."""
+    split = _split(spark, data_dir)
+    write_csv(M.split_report(split), f"{work_dir(spark, 'split')}/split_report", single_file=True)
+    return split.select(ID, "dataset_split")
 
 
 def target_encoding_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,8 +137,13 @@ def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forest probability of cancellation for every cleaned booking."""
+    """Forest probability of cancellation for every cleaned booking.
+
+    The model is fitted on training rows only and saved, so later batches can
+    be scored with ``RandomForestClassificationModel.load``.
+    """
     p = prepare(spark, data_dir)
+    p.model.write().overwrite().save(f"{work_dir(spark, 'forest')}/forest_model")
     return forest.score(p.model, p.matrix, p.kept).select(ID, "dataset_split", "cancel_probability")
 
 

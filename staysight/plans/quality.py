@@ -14,8 +14,15 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 18 raw-table checks as (check, value)."""
-    return quality.quality_checks(_raw(spark, data_dir))
+    """All 18 raw-table checks as (check, value); the per-column profile is stored beside them.
+
+    Problems are counted, never raised.
+    """
+    from staysight.session import work_dir
+    from staysight.sources.sinks import write_parquet
+    raw = _raw(spark, data_dir)
+    write_parquet(quality.column_profile(raw), f"{work_dir(spark, 'quality')}/column_profile")
+    return quality.quality_checks(raw)
 
 
 def completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:

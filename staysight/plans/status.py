@@ -14,8 +14,12 @@ ID = schema.ID_COLUMN
 
 
 def apply_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each booking's status, outcome date and label after its latest change."""
-    merged = status.merge_status(read_bookings(spark, data_dir), read_status_changes(spark, data_dir))
+    """Each booking's status, outcome date and label after its latest change.
+
+    The merged booking table and the unmatched changes are stored; the
+    returned columns are read from the stored table.
+    """
+    merged = merged_bookings(spark, data_dir)
     return merged.select(ID, "reservation_status", "reservation_status_date", "is_canceled",
                          "last_change_id")
 

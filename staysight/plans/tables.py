@@ -13,23 +13,25 @@ from staysight.sources.sinks import write_csv, write_parquet, write_report_csv
 
 
 def summary_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cohort summary of cleaned bookings."""
-    return summaries.summary_customer(cleaned_bookings(spark, data_dir))
+    """Cohort summary of cleaned bookings, stored as Parquet."""
+    return _stored(spark, summaries.summary_customer(cleaned_bookings(spark, data_dir)),
+                   "summary_customer")
 
 
 def summary_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hotel-and-city summary of cleaned bookings."""
-    return summaries.summary_hotel(cleaned_bookings(spark, data_dir))
+    """Hotel-and-city summary of cleaned bookings, stored as Parquet."""
+    return _stored(spark, summaries.summary_hotel(cleaned_bookings(spark, data_dir)), "summary_hotel")
 
 
 def calendar_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calendar parts of the observed arrival dates."""
-    return summaries.calendar_table(cleaned_bookings(spark, data_dir))
+    """Calendar parts of the observed arrival dates, stored as Parquet."""
+    return _stored(spark, summaries.calendar_table(cleaned_bookings(spark, data_dir)), "calendar_table")
 
 
 def summary_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-arrival-date summary of cleaned bookings."""
-    return summaries.summary_daily(cleaned_bookings(spark, data_dir))
+    """Per-arrival-date summary of cleaned bookings, stored as Parquet in date order."""
+    return _stored(spark, summaries.summary_daily(cleaned_bookings(spark, data_dir)), "summary_daily",
+                   sort_by="arrival_date").orderBy("arrival_date")
 
 
 def dim_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +50,8 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Booking fact table."""
-    return star_of(spark, data_dir).fact
+    """Booking fact table, stored ordered by date_id."""
+    return _stored(spark, star_of(spark, data_dir).fact, "fact_bookings", sort_by="date_id")
 
 
 def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +60,11 @@ def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.integrity_checks(s.cleaned, s.hotels, s.customers, s.days, s.fact)
 
 
-def analysis_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 39-column reporting view."""
-    return star_of(spark, data_dir).view
+def analysis_view(spark: SparkSession, data_dir: str, view_name: str = "analysis_view") -> DataFrame:
+    """The 39-column reporting view, registered under ``view_name`` for SQL reports."""
+    view = star_of(spark, data_dir).view
+    view.createOrReplaceTempView(view_name)
+    return spark.table(view_name)
 
 
 def _sizes(spark: SparkSession, sizes: list[tuple[str, int, int]], name: str = "table_name"):
@@ -167,14 +171,24 @@ def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_clean_bookings_job(spark: SparkSession, data_dir: str,
                            output_dir: str | None = None) -> DataFrame:
-    """Clean raw bookings, write them as Parquet and CSV, return the stage counts."""
+    """Clean raw bookings; write them as Parquet and headed CSV and the stage counts
+    as a small table; return the stored cleaned table."""
     from staysight.sources.tables import read_bookings
     out = output_dir or work_dir(spark, "cleaned")
     raw = read_bookings(spark, data_dir)
     result = cleaning.clean(raw)
     cleaned = stage(result.cleaned)
-    write_parquet(cleaned, f"{out}/cleaned_bookings")
+    path = write_parquet(cleaned, f"{out}/cleaned_bookings")
     write_csv(cleaned, f"{out}/cleaned_bookings_csv")
-    return cleaning.funnel(cleaning.CleaningResult(cleaned, result.filled, result.price_kept,
-                                                   result.stay_kept, result.price_fences,
-                                                   result.stay_fences), raw)
+    counts = cleaning.funnel(cleaning.CleaningResult(cleaned, result.filled, result.price_kept,
+                                                     result.stay_kept, result.price_fences,
+                                                     result.stay_fences), raw)
+    write_parquet(counts, f"{out}/cleaning_funnel")
+    return spark.read.parquet(path)
+
+
+def _stored(spark: SparkSession, df: DataFrame, name: str, sort_by: str | None = None) -> DataFrame:
+    """Write a table under a fresh run folder, replacing earlier output, and read it back."""
+    out = df.repartitionByRange(sort_by).sortWithinPartitions(sort_by) if sort_by else df
+    path = write_parquet(out, f"{work_dir(spark, name)}/{name}")
+    return spark.read.parquet(path)
