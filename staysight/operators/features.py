@@ -17,6 +17,7 @@ from staysight.functions import dates, labels
 from staysight.functions.numeric import safe_ratio
 from staysight.operators.ranking import (percentile_p, percentile_score, prefix_totals,
                                          quantile_values)
+from staysight.session import stage
 
 # History is ordered by arrival, then outcome date (missing last), then row id.
 HISTORY_ORDER = ["arrival_date", "reservation_status_date", schema.ID_COLUMN]
@@ -145,12 +146,13 @@ def rfm_table(df: DataFrame) -> DataFrame:
         F.max("arrival_date").alias("_cohort_last"))
     cohorts = cohorts.crossJoin(F.broadcast(last_day)).withColumn(
         "group_recency_days", F.datediff(F.col("_last"), F.col("_cohort_last")).cast("int"))
+    cohorts = stage(cohorts)
     scored = percentile_score(cohorts, "group_recency_days", "recency_score", inverted=True)
     scored = percentile_score(scored, "group_booking_count", "frequency_score")
     scored = percentile_score(scored, "group_avg_revenue", "monetary_score")
     scored = scored.withColumn("rfm_value_score", (F.col("recency_score") + F.col("frequency_score")
                                                    + F.col("monetary_score")).cast("int"))
-    scored = scored.persist()
+    scored = stage(scored)
     q25, q50, q75 = quantile_values(scored, "rfm_value_score", [0.25, 0.5, 0.75])
     if q25 is None:
         q25 = q50 = q75 = 0.0

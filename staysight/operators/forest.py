@@ -16,6 +16,8 @@ LABEL = schema.LABEL
 # 120 trees, depth at most 8, at least 50 training rows per leaf, seed 42.
 FOREST_PARAMS = dict(numTrees=120, maxDepth=8, minInstancesPerNode=50, seed=42,
                      featureSubsetStrategy="sqrt", impurity="gini")
+# Training tuning only: more nodes split per pass over the data, node ids cached.
+TRAINING_PARAMS = dict(maxMemoryInMB=1024, cacheNodeIds=True)
 
 
 def balanced_weights(train: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def fit_forest(matrix: DataFrame, features: list[str]) -> RandomForestClassifica
         balanced_weights(train)).select("_features", F.col(LABEL).cast("double").alias("_label"),
                                         "_weight")
     rf = RandomForestClassifier(featuresCol="_features", labelCol="_label", weightCol="_weight",
-                                **FOREST_PARAMS)
+                                **FOREST_PARAMS, **TRAINING_PARAMS)
     return rf.fit(assembled)
 
 

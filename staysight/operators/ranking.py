@@ -114,7 +114,8 @@ def rank_counts(counts: DataFrame, value: str, group: Sequence[str] = (),
     """
     group = list(group)
     counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-    if fits(counts):
+    # Counting materialises the cached table and measures it in one job.
+    if counts.count() <= SMALL_TABLE_ROWS:
         w = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
         ranked = counts.withColumn("below", F.coalesce(F.sum("ties").over(w), F.lit(0)))
     else:
@@ -182,7 +183,7 @@ def quantile_values(df: DataFrame, value: str, probs: Sequence[float]) -> list[f
     """
     counts = distinct_counts(df, value).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if fits(counts):
+        if counts.count() <= SMALL_TABLE_ROWS:
             row = counts.agg(F.percentile(F.col(value).cast("double"),
                                           [float(p) for p in probs],
                                           F.col("ties")).alias("q")).first()
@@ -219,3 +220,22 @@ def percentile_score(df: DataFrame, value: str, out: str, inverted: bool = False
     clipped = F.when(raw < score_min, F.lit(score_min)).when(raw > score_max, F.lit(score_max)) \
         .otherwise(raw)
     return scored.withColumn(out, F.when(F.col(tmp).isNotNull(), clipped.cast("int"))).drop(tmp)
+
+
+def percentile_scores(df: DataFrame, value: str, outs: dict[str, bool], score_min: int = 1,
+                      score_max: int = 5, num_buckets: int | None = None) -> DataFrame:
+    """Several percentile scores of one column from a single rank table.
+
+    ``outs`` maps each output name to whether it is the inverted form.
+    """
+    ranks = value_ranks(df, value, num_buckets=num_buckets)
+    p = F.col("avg_rank") / F.col("n")
+    cols = [F.col(value).alias("_rank_value")]
+    for name, inverted in outs.items():
+        q = (F.lit(1.0) - p) + F.lit(1.0) / F.col("n") if inverted else p
+        raw = F.ceil(q * F.lit(float(score_max)))
+        clipped = (F.when(raw < score_min, F.lit(score_min)).when(raw > score_max, F.lit(score_max))
+                   .otherwise(raw))
+        cols.append(clipped.cast("int").alias(name))
+    lookup = ranks.select(*cols)
+    return df.join(lookup, df[value].eqNullSafe(lookup["_rank_value"]), "left").drop("_rank_value")

@@ -56,7 +56,7 @@ def modeling_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned bookings without the outcome columns that reveal the label, stored as Parquet."""
     from staysight.session import work_dir
     from staysight.sources.sinks import write_parquet
-    path = write_parquet(cleaning.drop_leakage(cleaned_bookings(spark, data_dir)),
+    path = write_parquet(cleaning.drop_leakage(cleaned_bookings(spark, data_dir, materialize=False)),
                          f"{work_dir(spark, 'modeling-base')}/modeling_base")
     return spark.read.parquet(path)
 
@@ -64,7 +64,7 @@ def modeling_base(spark: SparkSession, data_dir: str) -> DataFrame:
 def narrow_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smallest lossless storage type per cleaned column, and low-cardinality text."""
     from staysight.operators.storage import storage_types
-    return storage_types(cleaned_bookings(spark, data_dir))
+    return storage_types(cleaned_bookings(spark, data_dir, materialize=False))
 
 
 def cleaned_null_dates(cleaned: DataFrame) -> int:

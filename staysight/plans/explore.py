@@ -29,7 +29,7 @@ def rate_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overview_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six headline numbers as (metric, value)."""
-    return X.overview_metrics(cleaned_bookings(spark, data_dir))
+    return X.overview_metrics(cleaned_bookings(spark, data_dir, materialize=False))
 
 
 def monthly_by_hotel_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,17 +54,17 @@ def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five equal-frequency daily-rate bins."""
-    return X.price_quantile_bins(cleaned_bookings(spark, data_dir))
+    return X.price_quantile_bins(cleaned_bookings(spark, data_dir, materialize=False))
 
 
 def room_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reserved room type, largest first."""
-    return X.room_price_summary(cleaned_bookings(spark, data_dir))
+    return X.room_price_summary(cleaned_bookings(spark, data_dir, materialize=False))
 
 
 def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distribution channel, largest first."""
-    return X.channel_summary(cleaned_bookings(spark, data_dir))
+    return X.channel_summary(cleaned_bookings(spark, data_dir, materialize=False))
 
 
 def season_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

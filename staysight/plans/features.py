@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staysight import schema
 from staysight.operators import features as FT
-from staysight.operators.ranking import percentile_score
+from staysight.operators.ranking import percentile_score, percentile_scores
 from staysight.plans.common import cleaned_bookings
 from staysight.session import stage, work_dir
 from staysight.sources.sinks import write_parquet
@@ -48,24 +48,24 @@ def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar features of each booking's arrival."""
     cols = FT.calendar_columns()
     del cols["hotel_type"]
-    return cleaned_bookings(spark, data_dir).select(ID, *[v.alias(k) for k, v in cols.items()])
+    return cleaned_bookings(spark, data_dir, materialize=False).select(ID, *[v.alias(k) for k, v in cols.items()])
 
 
 def season_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peak, low or regular season per arrival month."""
-    return FT.season_table(cleaned_bookings(spark, data_dir))
+    return FT.season_table(cleaned_bookings(spark, data_dir, materialize=False))
 
 
 def booking_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Party, request and room features of each booking."""
     cols = FT.booking_columns()
-    return cleaned_bookings(spark, data_dir).select(ID, *[v.alias(k) for k, v in cols.items()])
+    return cleaned_bookings(spark, data_dir, materialize=False).select(ID, *[v.alias(k) for k, v in cols.items()])
 
 
 def customer_group_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort key and estimated stay revenue of each booking."""
     cols = FT.cohort_columns()
-    return cleaned_bookings(spark, data_dir).select(ID, *[v.alias(k) for k, v in cols.items()])
+    return cleaned_bookings(spark, data_dir, materialize=False).select(ID, *[v.alias(k) for k, v in cols.items()])
 
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def price_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily-rate volatility per hotel and arrival month."""
-    return FT.price_volatility(cleaned_bookings(spark, data_dir))
+    return FT.price_volatility(cleaned_bookings(spark, data_dir, materialize=False))
 
 
 def price_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def price_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def occupancy_proxy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings per hotel and arrival day, relative to the hotel's busiest day."""
-    return FT.occupancy(cleaned_bookings(spark, data_dir))
+    return FT.occupancy(cleaned_bookings(spark, data_dir, materialize=False))
 
 
 def demand_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +140,9 @@ def cancellation_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lead_time_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead-time percentile score, plain and inverted."""
-    cleaned = cleaned_bookings(spark, data_dir).select(ID, "lead_time")
-    scored = percentile_score(cleaned, "lead_time", "lead_time_score")
-    scored = percentile_score(scored, "lead_time", "lead_time_score_inverted", inverted=True)
+    cleaned = cleaned_bookings(spark, data_dir, materialize=False).select(ID, "lead_time")
+    scored = percentile_scores(cleaned, "lead_time", {"lead_time_score": False,
+                                                      "lead_time_score_inverted": True})
     return scored.select(ID, "lead_time_score", "lead_time_score_inverted")
 
 

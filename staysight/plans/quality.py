@@ -77,7 +77,7 @@ def key_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct values of each text column of the cleaned bookings."""
-    return quality.category_cardinality(cleaned_bookings(spark, data_dir))
+    return quality.category_cardinality(cleaned_bookings(spark, data_dir, materialize=False))
 
 
 def approx_adr_fences(spark: SparkSession, data_dir: str) -> DataFrame:

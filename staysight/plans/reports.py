@@ -11,7 +11,7 @@ from staysight.plans.common import cleaned_bookings, star_of
 def _view(spark: SparkSession, data_dir: str) -> DataFrame:
     # Every cleaned row appears once in the analysis view with the same values,
     # so a single report reads the cleaned table and skips the star joins.
-    return cleaned_bookings(spark, data_dir)
+    return cleaned_bookings(spark, data_dir, materialize=False)
 
 
 def booking_overview(spark: SparkSession, data_dir: str) -> DataFrame:

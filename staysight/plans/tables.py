@@ -14,23 +14,23 @@ from staysight.sources.sinks import write_csv, write_parquet, write_report_csv
 
 def summary_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort summary of cleaned bookings, stored as Parquet."""
-    return _stored(spark, summaries.summary_customer(cleaned_bookings(spark, data_dir)),
+    return _stored(spark, summaries.summary_customer(cleaned_bookings(spark, data_dir, materialize=False)),
                    "summary_customer")
 
 
 def summary_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hotel-and-city summary of cleaned bookings, stored as Parquet."""
-    return _stored(spark, summaries.summary_hotel(cleaned_bookings(spark, data_dir)), "summary_hotel")
+    return _stored(spark, summaries.summary_hotel(cleaned_bookings(spark, data_dir, materialize=False)), "summary_hotel")
 
 
 def calendar_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar parts of the observed arrival dates, stored as Parquet."""
-    return _stored(spark, summaries.calendar_table(cleaned_bookings(spark, data_dir)), "calendar_table")
+    return _stored(spark, summaries.calendar_table(cleaned_bookings(spark, data_dir, materialize=False)), "calendar_table")
 
 
 def summary_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-arrival-date summary of cleaned bookings, stored as Parquet in date order."""
-    return _stored(spark, summaries.summary_daily(cleaned_bookings(spark, data_dir)), "summary_daily",
+    return _stored(spark, summaries.summary_daily(cleaned_bookings(spark, data_dir, materialize=False)), "summary_daily",
                    sort_by="arrival_date").orderBy("arrival_date")
 
 

@@ -63,9 +63,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder.
+
+    Reading it back cuts the lineage (a lost executor recomputes nothing
+    upstream), and later filters and projections are pushed into the scan.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark).rstrip("/")
+    path = f"{root}/staged/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def local_path(path: str) -> str:

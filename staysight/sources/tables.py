@@ -9,6 +9,19 @@ from staysight import schema
 from staysight.session import table_path
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A small file with one or two row groups scans in one or two tasks and
+    leaves the other cores idle for the whole stage; a large input already
+    has many more splits than cores and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_bookings(spark: SparkSession, data_dir: str, table: str = "hotel_bookings") -> DataFrame:
     """Typed booking lines: row_id, the 33 booking columns, and received_at when present."""
     df = spark.read.parquet(table_path(data_dir, table))
@@ -21,7 +34,7 @@ def read_bookings(spark: SparkSession, data_dir: str, table: str = "hotel_bookin
                     else F.lit(None).cast(dtype).alias(name))
     if "received_at" in df.columns:
         cols.append(F.col("received_at"))
-    return df.select(*cols)
+    return spread(df.select(*cols))
 
 
 def read_raw(spark: SparkSession, data_dir: str, table: str = "hotel_bookings") -> DataFrame:
@@ -32,10 +45,10 @@ def read_raw(spark: SparkSession, data_dir: str, table: str = "hotel_bookings")
 def read_status_changes(spark: SparkSession, data_dir: str,
                         table: str = "status_changes") -> DataFrame:
     """The reservation status change log."""
-    return spark.read.parquet(table_path(data_dir, table))
+    return spread(spark.read.parquet(table_path(data_dir, table)))
 
 
 def read_csv_lines(spark: SparkSession, data_dir: str,
                    table: str = "booking_csv_lines") -> DataFrame:
     """Landing CSV text, one row per line: file_name, line_no, line."""
-    return spark.read.parquet(table_path(data_dir, table))
+    return spread(spark.read.parquet(table_path(data_dir, table)))
