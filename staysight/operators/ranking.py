@@ -123,7 +123,9 @@ def rank_counts(counts: DataFrame, value: str, group: Sequence[str] = (),
                                num_buckets=num_buckets)
         ranked = ranked.withColumnRenamed("_pre_ties", "below").drop("_pre_count")
     if group:
-        ranked = ranked.withColumn("n", F.sum("ties").over(Window.partitionBy(*group)))
+        totals = counts.groupBy(*group).agg(F.sum("ties").alias("n"))
+        cond = [ranked[g].eqNullSafe(totals[g]) for g in group]
+        ranked = ranked.join(totals, cond, "left").select(ranked["*"], totals["n"])
     else:
         total = counts.agg(F.sum("ties").alias("n"))
         ranked = ranked.crossJoin(F.broadcast(total))

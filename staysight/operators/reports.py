@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staysight.functions import dates, labels
@@ -32,10 +32,10 @@ def cancel_rate_by_hotel(view: DataFrame) -> DataFrame:
 
 def _share_report(view: DataFrame, key: str) -> DataFrame:
     grouped = view.groupBy(key).agg(*rounded_core())
-    # The total is the sum of the (few) group counts, so no second scan.
-    total = F.sum("booking_count").over(Window.partitionBy())
-    shared = grouped.withColumn("booking_share",
-                                round_half_away(F.col("booking_count") / total, 4))
+    # The total is the sum of the group counts (no second scan); it is one row.
+    total = grouped.agg(F.sum("booking_count").alias("_total"))
+    shared = grouped.crossJoin(F.broadcast(total)).withColumn(
+        "booking_share", round_half_away(F.col("booking_count") / F.col("_total"), 4))
     return _ranked_desc(shared.select(key, "booking_count", "booking_share", "cancellation_count",
                                       "cancellation_rate", "avg_adr"), key)
 

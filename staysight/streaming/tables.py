@@ -1,9 +1,10 @@
-"""Versioned upsert tables written from ``foreachBatch``.
+"""Upsert tables written from ``foreachBatch``.
 
-Each micro-batch writes a complete new version named after its batch id and
-then records the id in a small log; readers take the newest logged version.
-Replaying a batch after a stop rewrites the same version, so the result is
-the same whether or not the batch had finished before.
+A table is hash-partitioned by its key into a fixed number of buckets. A
+micro-batch rewrites only the buckets its keys fall in (dynamic partition
+overwrite), so the work per batch follows the batch, not the table. The
+streaming aggregations hand over complete per-key state rather than deltas,
+so replaying a batch after a stop writes the same rows again.
 """
 
 from __future__ import annotations
@@ -11,39 +12,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BUCKET = "_bucket"
+DEFAULT_BUCKETS = 64
 
-def _log_path(table: str) -> str:
-    return f"{table}/_versions"
 
-
-def latest_version(spark: SparkSession, table: str) -> int | None:
-    try:
-        row = spark.read.parquet(_log_path(table)).agg(F.max("batch_id")).first()
-    except Exception:
-        return None
-    return row[0] if row else None
+def _bucket(keys: list[str], buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
 def read_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    version = latest_version(spark, table)
-    if version is None:
+    try:
+        return spark.read.parquet(table).drop(BUCKET)
+    except Exception:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{table}/v={version}")
 
 
-def upsert(updates: DataFrame, table: str, keys: list[str], batch_id: int, schema: str) -> None:
-    """Replace the rows of ``keys`` present in ``updates`` and keep all others."""
+def upsert(updates: DataFrame, table: str, keys: list[str], batch_id: int, schema: str,
+           buckets: int = DEFAULT_BUCKETS) -> None:
+    """Replace the rows of the keys in ``updates``; rows of other keys stay as they are."""
     spark = updates.sparkSession
-    current = read_table(spark, table, schema)
-    version = latest_version(spark, table)
-    if version is not None and version >= batch_id:
-        # A replayed batch: rebuild from the version before it.
-        older = spark.read.parquet(_log_path(table)).where(F.col("batch_id") < batch_id) \
-            .agg(F.max("batch_id")).first()[0]
-        current = (spark.read.parquet(f"{table}/v={older}") if older is not None
-                   else spark.createDataFrame([], schema))
-    cond = [current[k].eqNullSafe(updates[k]) for k in keys]
-    kept = current.join(updates.select(*keys), cond, "left_anti")
-    merged = kept.unionByName(updates.select(*current.columns))
-    merged.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
-    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(_log_path(table))
+    fresh = updates.withColumn(BUCKET, _bucket(keys, buckets)).persist()
+    touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
+    if not touched:
+        fresh.unpersist()
+        return
+    try:
+        current = spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
+    except Exception:
+        current = spark.createDataFrame([], schema).withColumn(BUCKET, F.lit(0))
+    cond = [current[k].eqNullSafe(fresh[k]) for k in keys]
+    kept = current.join(fresh.select(*keys), cond, "left_anti")
+    merged = kept.unionByName(fresh.select(*current.columns))
+    # Reading and overwriting the same buckets in one job is refused, so stage first.
+    staged = f"{table}_batches/{batch_id}"
+    merged.write.mode("overwrite").parquet(staged)
+    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(table))
+    fresh.unpersist()
