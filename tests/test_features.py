@@ -9,7 +9,7 @@ WITH_SQL = ["historical_rates", "historical_means", "lead_time_scores", "occupan
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_feature_matches_reference(spark, sf001, name):
+def test_feature_matches_sql(spark, sf001, name):
     assert_same(getattr(FP, name)(spark, sf001), duck(sf001, reference_sql(name)), tol=1e-9)
 
 

@@ -12,13 +12,13 @@ REPORTS = ["booking_overview", "cancel_rate_by_hotel", "market_segment_share",
            "deposit_type_cancel_rate"]
 
 
-def test_cleaned_matches_reference(spark, sf001):
+def test_cleaned_matches_sql(spark, sf001):
     got = cleaned_bookings(spark, sf001)
     assert_same(got, duck(sf001, reference_sql("cleaned_bookings")))
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_matches_reference(spark, sf001, name):
+def test_report_matches_sql(spark, sf001, name):
     got = getattr(R, name)(spark, sf001)
     # Spark rounds the decimal text of a double, DuckDB its binary value: allow one unit.
     assert_same(got, duck(sf001, reference_sql(name)), ordered=True, rounded_tol=0.0101)
