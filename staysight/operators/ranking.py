@@ -25,12 +25,6 @@ _BUCKET = "_range_bucket"
 SMALL_TABLE_ROWS = 200_000
 
 
-def fits(df: DataFrame, limit: int | None = None) -> bool:
-    """True when ``df`` has at most ``limit`` rows (reads at most limit + 1)."""
-    limit = SMALL_TABLE_ROWS if limit is None else limit
-    return df.limit(limit + 1).count() <= limit
-
-
 def _bucket_count(df: DataFrame, num_buckets: int | None) -> int:
     if num_buckets:
         return num_buckets

@@ -66,6 +66,3 @@ def narrow_types(spark: SparkSession, data_dir: str) -> DataFrame:
     from staysight.operators.storage import storage_types
     return storage_types(cleaned_bookings(spark, data_dir, materialize=False))
 
-
-def cleaned_null_dates(cleaned: DataFrame) -> int:
-    return cleaned.where(F.col("arrival_date").isNull()).count()

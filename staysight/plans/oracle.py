@@ -23,6 +23,8 @@ def reference_sql(name: str) -> str:
     body = _read(name)
     if name == "cleaned_bookings":
         return body
+    # A query over the split reads the split's own statement in place of {split}.
+    body = body.replace("{split}", _read("stratified_split"))
     needs = []
     if "cleaned" in body.replace("cleaned_bookings", ""):
         needs.append(f"cleaned AS ({_read('cleaned_bookings')})")
