@@ -16,8 +16,6 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staysight.session import stage
-
 _BUCKET = "_range_bucket"
 
 # Largest number of distinct values ranked or buffered inside one task. Beyond
@@ -49,11 +47,13 @@ def prefix_totals(df: DataFrame, order: Sequence[str | Column], group: Sequence[
     order_cols = [_as_sort(c) for c in order]
     buckets = _bucket_count(df, num_buckets)
     # The range bounds come from a sample drawn when the exchange is planned, so
-    # two reads of one unmaterialised range exchange may disagree. The bucket
-    # column is therefore written once to the checkpoint folder and read back.
-    ranged = stage(df.repartitionByRange(buckets, *[F.col(g).asc_nulls_first() for g in group],
-                                         *order_cols)
-                   .withColumn(_BUCKET, F.spark_partition_id()))
+    # two separately planned reads of one range exchange may disagree. Both
+    # reads below go through one cached result of a single exchange; a lost
+    # block is rebuilt from that same exchange, with the same bounds.
+    ranged = (df.repartitionByRange(buckets, *[F.col(g).asc_nulls_first() for g in group],
+                                    *order_cols)
+              .withColumn(_BUCKET, F.spark_partition_id())
+              .persist(StorageLevel.MEMORY_AND_DISK))
     w_local = (Window.partitionBy(_BUCKET, *group).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged.select(
