@@ -225,8 +225,9 @@ def quality_checks(df: DataFrame) -> DataFrame:
     missing = [c for c in schema.EXPECTED_NAMES if c not in all_cols]
     extra = [c for c in all_cols if c not in schema.EXPECTED_NAMES]
     label = F.col(schema.LABEL)
-    neg = {f"negative_{c}": F.count_if(F.col(c) < 0) for c in schema.NON_NEGATIVE_COLUMNS
-           if c in df.columns}
+    # Every check is reported; a column absent from the input has no negative values.
+    neg = {f"negative_{c}": F.count_if(F.col(c) < 0) if c in df.columns else F.lit(0)
+           for c in schema.NON_NEGATIVE_COLUMNS}
     ids = id_candidates(present)
     aggs = {
         "row_count": F.count(F.lit(1)),

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staysight.operators import quality
 from staysight.plans.common import cleaned_bookings
-from staysight.sources.tables import read_bookings, read_raw
+from staysight.sources.tables import read_raw
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_bookings(spark, data_dir)
+    # The table as stored: a profile must report missing columns, not fail on them.
+    return read_raw(spark, data_dir)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

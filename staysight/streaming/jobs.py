@@ -19,6 +19,11 @@ from staysight.streaming.tables import read_table, upsert
 
 ID = schema.ID_COLUMN
 
+# Hash buckets of each result table: one per day-level table is plenty; the
+# per-booking status table grows with the bookings, so it gets more.
+SMALL_TABLE_BUCKETS = 8
+PER_BOOKING_BUCKETS = 64
+
 DAILY_SCHEMA = ("arrival_date date, booking_count bigint, cancellation_count bigint, "
                 "adr_sum double, adr_rows bigint")
 LATEST_SCHEMA = ("row_id bigint, change_id bigint, new_status string, status_date string, "
@@ -59,7 +64,7 @@ def daily_arrivals(lines: DataFrame, output_dir: str, checkpoint_dir: str) -> Da
         F.count("adr").alias("adr_rows"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, table, ["arrival_date"], batch_id, DAILY_SCHEMA)
+        upsert(batch, table, ["arrival_date"], batch_id, DAILY_SCHEMA, SMALL_TABLE_BUCKETS)
 
     _run(agg, sink, f"{checkpoint_dir}/daily_arrivals")
     out = read_table(lines.sparkSession, table, DAILY_SCHEMA)
@@ -67,7 +72,8 @@ def daily_arrivals(lines: DataFrame, output_dir: str, checkpoint_dir: str) -> Da
                       F.try_divide(F.col("adr_sum"), F.col("adr_rows")).alias("avg_adr"))
 
 
-def latest_status(changes: DataFrame, output_dir: str, checkpoint_dir: str) -> DataFrame:
+def latest_status(changes: DataFrame, output_dir: str, checkpoint_dir: str,
+                  buckets: int = PER_BOOKING_BUCKETS) -> DataFrame:
     """Each booking's current status from the change stream (latest recorded_at wins)."""
     table = f"{output_dir}/latest_status"
     firsts = changes.dropDuplicates(["change_id"])
@@ -80,7 +86,7 @@ def latest_status(changes: DataFrame, output_dir: str, checkpoint_dir: str) -> D
                       F.col("w.recorded_at").alias("recorded_at"), "change_count")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, table, [ID], batch_id, LATEST_SCHEMA)
+        upsert(batch, table, [ID], batch_id, LATEST_SCHEMA, buckets)
 
     _run(flat, sink, f"{checkpoint_dir}/latest_status")
     return read_table(changes.sparkSession, table, LATEST_SCHEMA)
@@ -103,10 +109,10 @@ def status_counts(changes: DataFrame, output_dir: str, checkpoint_dir: str) -> D
         .groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
     def change_sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, change_table, keys, batch_id, COUNTS_SCHEMA)
+        upsert(batch, change_table, keys, batch_id, COUNTS_SCHEMA, SMALL_TABLE_BUCKETS)
 
     def booking_sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, booking_table, keys, batch_id, COUNTS_SCHEMA)
+        upsert(batch, booking_table, keys, batch_id, COUNTS_SCHEMA, SMALL_TABLE_BUCKETS)
 
     _run(by_change, change_sink, f"{checkpoint_dir}/status_change_counts")
     _run(by_booking, booking_sink, f"{checkpoint_dir}/status_booking_counts")
