@@ -180,14 +180,23 @@ def iqr_report(filled: DataFrame, price_kept: DataFrame, price_f: Fences,
 
 
 def funnel(result: CleaningResult, raw: DataFrame) -> DataFrame:
-    """Row counts per cleaning stage, and the rows removed overall."""
+    """Row counts per cleaning stage, and the rows removed overall.
+
+    The filter stages are counted in one pass over the filled rows with the
+    same fence predicates the cleaning applied; the repeat removal is
+    counted on the cleaned rows.
+    """
     spark = raw.sparkSession
-    counts = {
-        "raw": raw.count(),
-        "after_fill": result.filled.count(),
-        "after_price_filter": result.price_kept.count(),
-        "after_stay_filter": result.stay_kept.count(),
-    }
+    price_ok = within("adr", result.price_fences) & (F.col("adr") >= 0)
+    stays = F.col("stays_in_weekend_nights") + F.col("stays_in_week_nights")
+    f = result.stay_fences
+    stay_ok = (stays.between(F.lit(f.lower), F.lit(f.upper)) if f.lower is not None
+               else F.lit(False))
+    row = result.filled.agg(F.count(F.lit(1)).alias("n"),
+                            F.count_if(price_ok).alias("price"),
+                            F.count_if(price_ok & stay_ok).alias("stay")).first()
+    counts = {"raw": row["n"], "after_fill": row["n"], "after_price_filter": row["price"],
+              "after_stay_filter": row["stay"]}
     counts["after_dedup"] = result.cleaned.count()
     counts["final"] = counts["after_dedup"]
     counts["removed"] = counts["raw"] - counts["final"]

@@ -51,7 +51,9 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booking fact table, stored ordered by date_id."""
-    return _stored(spark, star_of(spark, data_dir).fact, "fact_bookings", sort_by="date_id")
+    # Each dimension is read once here and the fact is written anyway: no staging.
+    s = build_star_frames(cleaned_bookings(spark, data_dir), materialize=False)
+    return _stored(spark, s.fact, "fact_bookings", sort_by="date_id")
 
 
 def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,14 +179,14 @@ def run_clean_bookings_job(spark: SparkSession, data_dir: str,
     out = output_dir or work_dir(spark, "cleaned")
     raw = read_bookings(spark, data_dir)
     result = cleaning.clean(raw)
-    cleaned = stage(result.cleaned)
-    path = write_parquet(cleaned, f"{out}/cleaned_bookings")
-    write_csv(cleaned, f"{out}/cleaned_bookings_csv")
-    counts = cleaning.funnel(cleaning.CleaningResult(cleaned, result.filled, result.price_kept,
+    path = write_parquet(result.cleaned, f"{out}/cleaned_bookings")
+    stored = spark.read.parquet(path)
+    write_csv(stored, f"{out}/cleaned_bookings_csv")
+    counts = cleaning.funnel(cleaning.CleaningResult(stored, result.filled, result.price_kept,
                                                      result.stay_kept, result.price_fences,
                                                      result.stay_fences), raw)
     write_parquet(counts, f"{out}/cleaning_funnel")
-    return spark.read.parquet(path)
+    return stored
 
 
 def _stored(spark: SparkSession, df: DataFrame, name: str, sort_by: str | None = None) -> DataFrame:
