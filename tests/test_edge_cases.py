@@ -133,3 +133,17 @@ def test_odd_tables_run_through_cleaning(spark, data_root, odd):
     assert n > 0 and cleaned.select("row_id").distinct().count() == n
     checks = {r["check"]: r["value"] for r in quality_report(spark, odd_dir).collect()}
     assert len(checks) == 18 and checks["column_count"] == 33
+
+
+def test_cleaning_funnel_counts_agree(spark, sf001):
+    from staysight.operators import cleaning as C
+    from staysight.sources.tables import read_bookings
+    raw = read_bookings(spark, sf001)
+    result = C.clean(raw)
+    got = {r["stage"]: r["row_count"] for r in C.funnel(result, raw).collect()}
+    assert got["after_price_filter"] == result.price_kept.count()
+    assert got["after_stay_filter"] == result.stay_kept.count()
+    assert got["final"] == result.cleaned.count() == got["after_dedup"]
+    order = ["raw", "after_fill", "after_price_filter", "after_stay_filter", "after_dedup", "final"]
+    assert all(got[a] >= got[b] for a, b in zip(order, order[1:]))
+    assert got["removed"] == got["raw"] - got["final"]
