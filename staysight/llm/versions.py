@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from staysight.llm.texts import read_documents, stage, whole_text
 
 #: A paragraph is a line; longer lines are cut after this many characters.
-PARAGRAPH_CHARS = 100
+PARAGRAPH_CHARS = 160
 #: Cells per table, in three equal parts; a hash falls into one cell of each part.
 CELLS = 24
 #: Paragraphs of both texts per table at the first attempt; each further attempt has a quarter.
-TABLE_PARAGRAPHS = 24
+TABLE_PARAGRAPHS = 16
 ATTEMPTS = 6
 PEEL_ROUNDS = 12
 
