@@ -138,8 +138,10 @@ def vote_reliability(counts: dict[tuple[int, ...], int]) -> dict[tuple[int, ...]
     """Probability of personal data per pattern of votes, by expectation-maximisation.
 
     Labelers are taken as independent given the truth. They start out right four
-    times in five, which settles which of the two classes is which.
+    times in five; that belief keeps the weight of a tenth of the candidates, which
+    settles which of the two classes is which.
     """
+    prior = 5 + sum(counts.values()) / 10
     share, hit, false = 0.5, [0.8] * len(VOTES), [0.2] * len(VOTES)
 
     def chance(votes: tuple[int, ...]) -> float:
@@ -150,10 +152,9 @@ def vote_reliability(counts: dict[tuple[int, ...], int]) -> dict[tuple[int, ...]
     for _ in range(EM_ROUNDS):
         belief = {votes: (n * (p := chance(votes)), n * (1 - p)) for votes, n in counts.items()}
         positive, negative = (sum(b[i] for b in belief.values()) for i in (0, 1))
-        # One imagined vote of each sort keeps all estimates inside (0, 1).
         share = (positive + 1) / (positive + negative + 2)
-        hit = [(sum(b[0] for v, b in belief.items() if v[j]) + 1) / (positive + 2) for j in range(len(VOTES))]
-        false = [(sum(b[1] for v, b in belief.items() if v[j]) + 1) / (negative + 2) for j in range(len(VOTES))]
+        hit, false = ([(sum(b[i] for v, b in belief.items() if v[j]) + prior * start) / (size + prior)
+                       for j in range(len(VOTES))] for i, size, start in ((0, positive, 0.8), (1, negative, 0.2)))
     return {votes: chance(votes) for votes in counts}
 
 
