@@ -12,16 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET = "_range_bucket"
-
-# Largest number of distinct values ranked or buffered inside one task. Beyond
-# it the range-partitioned form runs instead; both give the same exact result.
-SMALL_TABLE_ROWS = 200_000
+from staysight.session import stage
 
+_BUCKET = "_range_bucket"
 
 def _bucket_count(df: DataFrame, num_buckets: int | None) -> int:
     if num_buckets:
@@ -48,12 +44,10 @@ def prefix_totals(df: DataFrame, order: Sequence[str | Column], group: Sequence[
     buckets = _bucket_count(df, num_buckets)
     # The range bounds come from a sample drawn when the exchange is planned, so
     # two separately planned reads of one range exchange may disagree. Both
-    # reads below go through one cached result of a single exchange; a lost
-    # block is rebuilt from that same exchange, with the same bounds.
-    ranged = (df.repartitionByRange(buckets, *[F.col(g).asc_nulls_first() for g in group],
-                                    *order_cols)
-              .withColumn(_BUCKET, F.spark_partition_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    # reads below go through one stored result of a single exchange.
+    ranged = stage(df.repartitionByRange(buckets, *[F.col(g).asc_nulls_first() for g in group],
+                                         *order_cols)
+                   .withColumn(_BUCKET, F.spark_partition_id()))
     w_local = (Window.partitionBy(_BUCKET, *group).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged.select(
@@ -102,26 +96,19 @@ def rank_counts(counts: DataFrame, value: str, group: Sequence[str] = (),
     """Rank statistics of pre-counted distinct values (columns group, value, ties).
 
     Adds ``below`` (rows strictly smaller), ``n`` (rows of the group) and
-    ``avg_rank`` = below + (ties + 1) / 2. When the distinct values are few a
-    window over that small table ranks them, otherwise the range-partitioned
-    prefix sum does; both are exact.
+    ``avg_rank`` = below + (ties + 1) / 2.
     """
     group = list(group)
-    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-    # Counting materialises the cached table and measures it in one job.
-    if counts.count() <= SMALL_TABLE_ROWS:
-        w = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-        ranked = counts.withColumn("below", F.coalesce(F.sum("ties").over(w), F.lit(0)))
-    else:
-        ranked = prefix_totals(counts, [value], group, sums=["ties"], prefix="_pre",
-                               num_buckets=num_buckets)
-        ranked = ranked.withColumnRenamed("_pre_ties", "below").drop("_pre_count")
+    ranked = prefix_totals(counts, [value], group, sums=["ties"], prefix="_pre",
+                           num_buckets=num_buckets)
+    ranked = ranked.withColumnRenamed("_pre_ties", "below").drop("_pre_count")
     if group:
-        totals = counts.groupBy(*group).agg(F.sum("ties").alias("n"))
-        cond = [ranked[g].eqNullSafe(totals[g]) for g in group]
-        ranked = ranked.join(totals, cond, "left").select(ranked["*"], totals["n"])
+        totals = ranked.groupBy(*group).agg(F.sum("ties").alias("n"))
+        totals = totals.select(*[F.col(g).alias(f"_n_{g}") for g in group], "n")
+        cond = [F.col(g).eqNullSafe(F.col(f"_n_{g}")) for g in group]
+        ranked = ranked.join(totals, cond, "left").drop(*[f"_n_{g}" for g in group])
     else:
-        total = counts.agg(F.sum("ties").alias("n"))
+        total = ranked.agg(F.sum("ties").alias("n"))
         ranked = ranked.crossJoin(F.broadcast(total))
     return ranked.withColumn("avg_rank", F.col("below") + (F.col("ties") + 1) / F.lit(2.0))
 
@@ -172,23 +159,11 @@ def quantiles_of_ranks(ranks: DataFrame, value: str, probs: Sequence[float],
 def quantile_values(df: DataFrame, value: str, probs: Sequence[float]) -> list[float | None]:
     """Exact linearly interpolated quantiles of a column, as Python floats.
 
-    The distinct values are counted once. When there are few, Spark's exact
-    ``percentile`` weighs them by their counts inside one small task;
-    otherwise the distinct values are ranked with range-partitioned prefix
-    sums and only the bracketing values are read back.
+    The distinct values are counted once and ranked with range-partitioned
+    prefix sums; only the bracketing values are read back.
     """
-    counts = distinct_counts(df, value).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if counts.count() <= SMALL_TABLE_ROWS:
-            row = counts.agg(F.percentile(F.col(value).cast("double"),
-                                          [float(p) for p in probs],
-                                          F.col("ties")).alias("q")).first()
-            values = row["q"] if row is not None else None
-            return list(values) if values is not None else [None] * len(probs)
-        row = quantiles_of_ranks(rank_counts(counts, value), value, probs).first()
-        return [row[i] for i in range(len(probs))] if row else [None] * len(probs)
-    finally:
-        counts.unpersist()
+    row = exact_quantiles(df, value, probs).first()
+    return [row[i] for i in range(len(probs))] if row else [None] * len(probs)
 
 
 def percentile_p(df: DataFrame, value: str, out: str, inverted: bool = False,

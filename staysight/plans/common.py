@@ -30,8 +30,18 @@ class Star:
         return star.analysis_view(self.fact, self.hotels, self.customers, self.days)
 
 
+class StarBuildError(RuntimeError):
+    """The star schema cannot be built from these bookings, or failed an integrity check."""
+
+
 def build_star_frames(cleaned: DataFrame, materialize: bool = True) -> Star:
-    """Dimensions and fact of cleaned bookings; the small dimensions are staged first."""
+    """Dimensions and fact of cleaned bookings; the small dimensions are staged first.
+
+    Fails if a booking has no arrival date, since the fact could not keep it.
+    """
+    undated = cleaned.where("arrival_date is null").count()
+    if undated:
+        raise StarBuildError(f"{undated} cleaned rows have no arrival_date")
     hotels = star.dim_hotel(cleaned)
     customers = star.dim_customer(cleaned)
     days = star.dim_date(cleaned)

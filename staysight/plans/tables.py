@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staysight.operators import cleaning, reports, star, summaries
 from staysight.operators.storage import narrowed, storage_types
-from staysight.plans.common import build_star_frames, cleaned_bookings, star_of
+from staysight.plans.common import StarBuildError, build_star_frames, cleaned_bookings, star_of
 from staysight.session import stage, work_dir
 from staysight.sources.sinks import write_csv, write_parquet, write_report_csv
 
@@ -31,7 +30,7 @@ def calendar_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-arrival-date summary of cleaned bookings, stored as Parquet in date order."""
     return _stored(spark, summaries.summary_daily(cleaned_bookings(spark, data_dir, materialize=False)), "summary_daily",
-                   sort_by="arrival_date").orderBy("arrival_date")
+                   sort_by=["arrival_date"]).orderBy("arrival_date")
 
 
 def dim_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +52,7 @@ def fact_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booking fact table, stored ordered by date_id."""
     # Each dimension is read once here and the fact is written anyway: no staging.
     s = build_star_frames(cleaned_bookings(spark, data_dir), materialize=False)
-    return _stored(spark, s.fact, "fact_bookings", sort_by="date_id")
+    return _stored(spark, s.fact, "fact_bookings", sort_by=["date_id", "booking_id"])
 
 
 def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +102,6 @@ def build_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_build_tables(spark, data_dir)
 
 
-class StarBuildError(RuntimeError):
-    """The star schema failed an integrity check and was not published."""
-
-
 def run_build_star(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                    view_name: str = "analysis_view") -> DataFrame:
     """Build, check and publish the star schema; return the four table sizes.
@@ -117,16 +112,13 @@ def run_build_star(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     out = output_dir or work_dir(spark, "star")
     cleaned = cleaned_bookings(spark, data_dir)
-    nulls = cleaned.where(F.col("arrival_date").isNull()).count()
-    if nulls:
-        raise StarBuildError(f"{nulls} cleaned rows have no arrival_date")
     s = build_star_frames(cleaned)
     checks = star.integrity_checks(s.cleaned, s.hotels, s.customers, s.days, s.fact)
     bad = [(r["check"], r["violations"]) for r in checks.where("violations > 0").collect()]
     if bad:
         raise StarBuildError(f"star integrity violations: {bad}")
     tables = {"dim_hotel": s.hotels, "dim_customer": s.customers, "dim_date": s.days,
-              "fact_bookings": s.fact.repartitionByRange("date_id").sortWithinPartitions(
+              "fact_bookings": s.fact.repartitionByRange("date_id", "booking_id").sortWithinPartitions(
                   "date_id", "booking_id")}
     sizes = []
     published = {}
@@ -189,8 +181,8 @@ def run_clean_bookings_job(spark: SparkSession, data_dir: str,
     return stored
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str, sort_by: str | None = None) -> DataFrame:
+def _stored(spark: SparkSession, df: DataFrame, name: str, sort_by: list[str] | None = None) -> DataFrame:
     """Write a table under a fresh run folder, replacing earlier output, and read it back."""
-    out = df.repartitionByRange(sort_by).sortWithinPartitions(sort_by) if sort_by else df
+    out = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by) if sort_by else df
     path = write_parquet(out, f"{work_dir(spark, name)}/{name}")
     return spark.read.parquet(path)

@@ -9,14 +9,6 @@ from pyspark.sql import functions as F
 from staysight.operators import ranking
 
 
-@pytest.fixture(params=["small", "range"])
-def path(request, monkeypatch):
-    # "range" forces the range-partitioned form by treating every table as large.
-    if request.param == "range":
-        monkeypatch.setattr(ranking, "SMALL_TABLE_ROWS", 0)
-    return request.param
-
-
 def _values(n=300, seed=7):
     rnd = random.Random(seed)
     vals = [rnd.choice([None, 0, 0, 0, 1, 2, 5, 5, 10, 20, 20, 30]) for _ in range(n)]
@@ -35,7 +27,7 @@ def _brute_p(vals):
     return out, n
 
 
-def test_percentile_score_matches_brute_force(spark, path):
+def test_percentile_score_matches_brute_force(spark):
     vals = _values()
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id long, v int")
     got = {r["id"]: (r["s"], r["si"]) for r in
@@ -51,7 +43,7 @@ def test_percentile_score_matches_brute_force(spark, path):
         assert got[i] == (exp, exp_inv), (v, got[i], exp, exp_inv)
 
 
-def test_small_cases(spark, path):
+def test_small_cases(spark):
     df = spark.createDataFrame([(1, 10), (2, 20), (3, 20), (4, 30)], "id long, v int")
     got = [r["s"] for r in ranking.percentile_score(df, "v", "s").orderBy("id").collect()]
     assert got == [2, 4, 4, 5]
@@ -62,7 +54,7 @@ def test_small_cases(spark, path):
     assert inv5 == [5, 4, 4, 2, 1]
 
 
-def test_quantiles_match_numpy(spark, path):
+def test_quantiles_match_numpy(spark):
     vals = _values()
     df = spark.createDataFrame([(v,) for v in vals], "v int")
     xs = np.array([v for v in vals if v is not None], dtype=float)
@@ -72,7 +64,7 @@ def test_quantiles_match_numpy(spark, path):
     assert ranking.quantile_values(q, "v", [0.25, 0.75]) == [1.75, 4.75]
 
 
-def test_grouped_quantiles(spark, path):
+def test_grouped_quantiles(spark):
     rows = [(g, v) for g in ["a", "b", None] for v in range(0, 50, 3 if g == "a" else 7)]
     df = spark.createDataFrame(rows, "g string, v int")
     got = {r["g"]: r["q"] for r in ranking.exact_quantiles(df, "v", [0.3], ["g"], ["q"]).collect()}
@@ -98,3 +90,10 @@ def test_row_number_is_dense(spark):
     df = spark.range(0, 500).withColumn("id", F.col("id") * 7 % 503)
     got = ranking.row_number_by(df, ["id"], "n", num_buckets=5).orderBy("id").collect()
     assert [r["n"] for r in got] == list(range(1, 501))
+
+
+def test_quantiles_interpolate_the_same_way_at_any_size(spark):
+    df = spark.createDataFrame([(95.41,), (97.76,)], "adr double")
+    low, high = 95.41, 97.76
+    assert ranking.quantile_values(df, "adr", [0.75]) == [low + 0.75 * (high - low)]
+    assert ranking.quantile_values(df.where("adr < 0"), "adr", [0.25, 0.75]) == [None, None]
