@@ -43,10 +43,15 @@ def _words_and_repeats(data: np.ndarray, blank: np.ndarray, ends: np.ndarray) ->
     if not len(first):
         return np.zeros(len(ends), np.int64), np.zeros(len(ends), np.int64)
     # A word's checksum: its bytes times fixed odd factors by place (blanks count as 0).
-    edges = np.concatenate(([0], first, [len(data)]))
-    place = np.arange(len(data)) - np.repeat(edges[:-1], np.diff(edges))
-    factor = np.random.default_rng(0).integers(0, 1 << 40, 64) | 1
-    checksum = np.add.reduceat(np.where(blank, 0, data) * factor[place & 63], first)
+    edges = np.concatenate(([0], first, [len(data)])).astype(np.uint32)
+    place = np.arange(len(data), dtype=np.uint32)
+    place -= np.repeat(edges[:-1], np.diff(edges))
+    place &= 63
+    factor = np.random.default_rng(0).integers(0, 1 << 32, 64, np.uint32) | np.uint32(1)
+    weighted = factor[place]
+    weighted *= data
+    weighted[blank] = 0
+    checksum = np.add.reduceat(weighted, first)
     same = np.concatenate(([False], checksum[1:] == checksum[:-1]))
     return np.bincount(line, minlength=len(ends)), np.bincount(line[same], minlength=len(ends))
 
@@ -134,7 +139,9 @@ def fit_field(texts: list[str], labels: np.ndarray) -> LineField:
     if len(set(labels.tolist())) < 2:
         width = line_statistics([""])[0].shape[1]
         return LineField(np.zeros(width), np.ones(width), np.zeros(3 * width + 1), np.zeros((2, 2)))
-    statistics, _, lines = line_statistics(texts)
+    # A hundred texts at a time: the statistics of a text need many times its size while they are made.
+    parts = [line_statistics(texts[i:i + 100]) for i in range(0, len(texts), 100)]
+    statistics, lines = np.concatenate([p[0] for p in parts]), np.concatenate([p[2] for p in parts])
     centre, scale = statistics.mean(0), statistics.std(0) + 1e-3
     features = _with_neighbours((statistics - centre) / scale, lines).astype(float)
     wanted = np.repeat(labels, lines).astype(float)

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from staysight.session import stage, table_path
 
 #: Texts handled together in a Python task, in bytes; one longer text is handled alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
