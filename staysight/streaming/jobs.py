@@ -14,16 +14,12 @@ from pyspark.sql import functions as F
 
 from staysight import schema
 from staysight.functions import dates
+from staysight.session import read_stored
 from staysight.sources.csv_feed import parse_feed, write_by_file
 from staysight.streaming.tables import read_table, upsert
 
 ID = schema.ID_COLUMN
 
-# Hash buckets of each result table: one per day-level table is plenty; the
-# per-booking status table grows with the bookings, so it gets more.
-SMALL_TABLE_BUCKETS = 8
-PER_BOOKING_BUCKETS = 64
-
 DAILY_SCHEMA = ("arrival_date date, booking_count bigint, cancellation_count bigint, "
                 "adr_sum double, adr_rows bigint")
 LATEST_SCHEMA = ("row_id bigint, change_id bigint, new_status string, status_date string, "
@@ -64,16 +60,15 @@ def daily_arrivals(lines: DataFrame, output_dir: str, checkpoint_dir: str) -> Da
         F.count("adr").alias("adr_rows"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, table, ["arrival_date"], batch_id, DAILY_SCHEMA, SMALL_TABLE_BUCKETS)
+        upsert(batch, table, ["arrival_date"], batch_id, DAILY_SCHEMA)
 
     _run(agg, sink, f"{checkpoint_dir}/daily_arrivals")
-    out = read_table(lines.sparkSession, table, DAILY_SCHEMA)
+    out = read_table(lines.sparkSession, table, ["arrival_date"], DAILY_SCHEMA)
     return out.select("arrival_date", "booking_count", "cancellation_count",
                       F.try_divide(F.col("adr_sum"), F.col("adr_rows")).alias("avg_adr"))
 
 
-def latest_status(changes: DataFrame, output_dir: str, checkpoint_dir: str,
-                  buckets: int = PER_BOOKING_BUCKETS) -> DataFrame:
+def latest_status(changes: DataFrame, output_dir: str, checkpoint_dir: str) -> DataFrame:
     """Each booking's current status from the change stream (latest recorded_at wins)."""
     table = f"{output_dir}/latest_status"
     firsts = changes.dropDuplicates(["change_id"])
@@ -86,10 +81,10 @@ def latest_status(changes: DataFrame, output_dir: str, checkpoint_dir: str,
                       F.col("w.recorded_at").alias("recorded_at"), "change_count")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, table, [ID], batch_id, LATEST_SCHEMA, buckets)
+        upsert(batch, table, [ID], batch_id, LATEST_SCHEMA)
 
     _run(flat, sink, f"{checkpoint_dir}/latest_status")
-    return read_table(changes.sparkSession, table, LATEST_SCHEMA)
+    return read_table(changes.sparkSession, table, [ID], LATEST_SCHEMA)
 
 
 def status_counts(changes: DataFrame, output_dir: str, checkpoint_dir: str) -> DataFrame:
@@ -109,15 +104,15 @@ def status_counts(changes: DataFrame, output_dir: str, checkpoint_dir: str) -> D
         .groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
     def change_sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, change_table, keys, batch_id, COUNTS_SCHEMA, SMALL_TABLE_BUCKETS)
+        upsert(batch, change_table, keys, batch_id, COUNTS_SCHEMA)
 
     def booking_sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, booking_table, keys, batch_id, COUNTS_SCHEMA, SMALL_TABLE_BUCKETS)
+        upsert(batch, booking_table, keys, batch_id, COUNTS_SCHEMA)
 
     _run(by_change, change_sink, f"{checkpoint_dir}/status_change_counts")
     _run(by_booking, booking_sink, f"{checkpoint_dir}/status_booking_counts")
-    c = read_table(spark, change_table, COUNTS_SCHEMA).withColumnRenamed("n", "change_count")
-    b = read_table(spark, booking_table, COUNTS_SCHEMA).withColumnRenamed("n", "booking_count")
+    c = read_table(spark, change_table, keys, COUNTS_SCHEMA).withColumnRenamed("n", "change_count")
+    b = read_table(spark, booking_table, keys, COUNTS_SCHEMA).withColumnRenamed("n", "booking_count")
     return c.join(b, keys, "full").select(
         *keys, F.coalesce("change_count", F.lit(0)).cast("long").alias("change_count"),
         F.coalesce("booking_count", F.lit(0)).cast("long").alias("booking_count"))
@@ -140,8 +135,7 @@ def csv_ingest(lines: DataFrame, output_dir: str, checkpoint_dir: str) -> DataFr
         write_by_file(parsed.quarantined, quarantine_path)
 
     _run(lines, sink, f"{checkpoint_dir}/csv_ingest", mode="append")
-    try:
-        stored = spark.read.parquet(accepted_path)
-    except Exception:
-        return parse_feed(lines.sparkSession.createDataFrame([], "file_name string, line_no long, line string")).accepted
+    stored = read_stored(spark, accepted_path)
+    if stored is None:
+        return parse_feed(spark.createDataFrame([], "file_name string, line_no long, line string")).accepted
     return stored.select("file_name", "line_no", *schema.SOURCE_NAMES)

@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from staysight import schema
 from staysight.streaming import jobs
+from staysight.streaming.tables import BATCHES_PER_COPY, read_table, upsert
 from tests.test_edge_cases import _bookings
 
 
@@ -76,3 +78,30 @@ def test_csv_ingest_stream_matches_batch(spark, sf0001, tmp_path):
     cols = ["file_name", "line_no", *schema.SOURCE_NAMES]
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
     assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
+
+
+def test_replayed_batch_replaces_only_its_own_rows(spark, tmp_path):
+    table, keys, columns = str(tmp_path / "t"), ["k"], "k long, v string"
+
+    def put(rows, batch_id):
+        upsert(spark.createDataFrame(rows, columns), table, keys, batch_id, columns)
+
+    def now():
+        return {r["k"]: r["v"] for r in read_table(spark, table, keys, columns).collect()}
+
+    assert now() == {}
+    put([(1, "a"), (2, "b")], BATCHES_PER_COPY - 1)
+    put([(2, "half")], BATCHES_PER_COPY)  # stopped before its other row was stored
+    assert now() == {1: "a", 2: "half"}
+    put([(2, "c"), (3, "d")], BATCHES_PER_COPY)
+    assert now() == {1: "a", 2: "c", 3: "d"}
+    put([(1, "e")], BATCHES_PER_COPY + 1)
+    assert now() == {1: "e", 2: "c", 3: "d"}
+
+
+def test_unreadable_table_is_an_error_not_an_empty_table(spark, tmp_path):
+    batch = tmp_path / "t" / "changes" / "batch_id=0"
+    batch.mkdir(parents=True)
+    (batch / "part-0.parquet").write_text("deliberately corrupted for this test")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        read_table(spark, str(tmp_path / "t"), ["k"], "k long, v string").collect()
