@@ -40,18 +40,26 @@ def rows_of(pdf: pd.DataFrame) -> list[tuple]:
     return [tuple(_norm(v) for v in row) for row in pdf.itertuples(index=False, name=None)]
 
 
-def _close(a, b, tol):
+def _close(a, b, tol, unit=0.0):
+    """Equal, or numbers within a relative ``tol`` or an absolute ``unit``; whole numbers never differ."""
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, bool) or isinstance(b, bool):
         return bool(a) == bool(b)
-    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
-        return abs(float(a) - float(b)) <= tol * max(1.0, abs(float(b)))
+    if isinstance(a, int) or isinstance(b, int):
+        return a == b
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= max(unit, tol * max(1.0, abs(b)))
     return a == b
 
 
+def _last_place(column: str) -> float:
+    """One unit in the last place of a rounded column: rates and shares have four places, means two."""
+    return 0.000101 if column.endswith(("_rate", "_share")) else 0.0101
+
+
 def assert_same(spark_df, expected: pd.DataFrame, ordered: bool = False, tol: float = 1e-9,
-                rounded_tol: float | None = None):
+                rounded: bool = False):
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     g, e = rows_of(got), rows_of(expected)
@@ -59,6 +67,6 @@ def assert_same(spark_df, expected: pd.DataFrame, ordered: bool = False, tol: fl
     if not ordered:
         key = lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r)
         g, e = sorted(g, key=key), sorted(e, key=key)
-    t = rounded_tol if rounded_tol is not None else tol
+    units = [_last_place(c) if rounded else 0.0 for c in got.columns]
     for rg, re_ in zip(g, e):
-        assert all(_close(a, b, t) for a, b in zip(rg, re_)), (rg, re_)
+        assert all(_close(a, b, tol, unit) for a, b, unit in zip(rg, re_, units)), (rg, re_)

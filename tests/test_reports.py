@@ -21,4 +21,4 @@ def test_cleaned_matches_sql(spark, sf001):
 def test_report_matches_sql(spark, sf001, name):
     got = getattr(R, name)(spark, sf001)
     # Spark rounds the decimal text of a double, DuckDB its binary value: allow one unit.
-    assert_same(got, duck(sf001, reference_sql(name)), ordered=True, rounded_tol=0.0101)
+    assert_same(got, duck(sf001, reference_sql(name)), ordered=True, rounded=True)
