@@ -20,7 +20,7 @@ from staysight.llm.texts import read_documents, stage, whole_text
 PARAGRAPH_CHARS = 160
 #: Cells per table, in three equal parts; a hash falls into one cell of each part.
 CELLS = 24
-#: Paragraphs of both texts per table at the first attempt; each further attempt has a quarter.
+#: Paragraphs of both texts per table at the first attempt; a table that fails is split into four.
 TABLE_PARAGRAPHS = 16
 ATTEMPTS = 6
 PEEL_ROUNDS = 12
@@ -79,27 +79,30 @@ def count_differences(pairs: DataFrame) -> DataFrame:
     """Count the paragraphs that only one of two texts has.
 
     ``pairs`` is a stored table (pair, a, b) with the texts' paragraph hashes; the
-    result is (pair, differing), without pairs that don't differ. A pair's hashes are dealt out to tables by hash;
-    pairs whose tables can't be emptied go through further attempts with four
-    times as many, and what is left after the last attempt is compared directly.
+    result is (pair, differing), without pairs that don't differ. A pair's hashes are
+    dealt out to tables by hash. The hashes of tables that can't be emptied, and only
+    those, are dealt out to four times as many; what is left after the last attempt is
+    compared hash by hash.
     """
-    results, open_pairs = [], pairs
+    signed = F.concat(F.transform("a", lambda h: F.struct(h.alias("key"), F.lit(1).alias("sign"))),
+                      F.transform("b", lambda h: F.struct(h.alias("key"), F.lit(-1).alias("sign"))))
+    tables = F.ceil((F.size("a") + F.size("b")) / TABLE_PARAGRAPHS)
+    hashes = (pairs.repartition("pair").select("pair", tables.alias("tables"), F.explode(signed).alias("h"))
+              .select("pair", F.pmod(F.xxhash64(F.lit(0), "h.key"), "tables").alias("table"), "h.key", "h.sign"))
+    results = []
     for attempt in range(ATTEMPTS):
-        total = F.size("a") + F.size("b")
-        tables = F.ceil(total / TABLE_PARAGRAPHS) * 4 ** attempt
-        signed = F.concat(F.transform("a", lambda h: F.struct(h.alias("key"), F.lit(1).alias("sign"))),
-                          F.transform("b", lambda h: F.struct(h.alias("key"), F.lit(-1).alias("sign"))))
-        hashes = (open_pairs.repartition("pair").select("pair", tables.alias("tables"), F.explode(signed).alias("h"))
-                  .select("pair", "h.key", "h.sign", F.pmod(F.xxhash64(F.lit(attempt), "h.key"), "tables").alias("table")))
-        peeled = _cells(hashes, ["pair", "table"], attempt).select("pair", _peeled(F.col("cells"), attempt).alias("p"))
-        counted = stage(peeled.groupBy("pair").agg(F.sum("p.found").alias("differing"), F.every("p.complete").alias("complete")))
-        results.append(counted.where("complete").select("pair", "differing"))
-        failed = counted.where("not complete")
+        peeled = stage(_cells(hashes, ["pair", "table"], attempt)
+                       .select("pair", "table", _peeled(F.col("cells"), attempt).alias("p")).select("pair", "table", "p.*"))
+        results.append(peeled.where("complete").select("pair", F.col("found").cast("long").alias("differing")))
+        failed = peeled.where("not complete").select("pair", "table")
         if failed.isEmpty():
-            return _union(results)
-        open_pairs = pairs.join(failed.select("pair"), "pair", "left_semi")
-    direct = F.size(F.array_except("a", "b")) + F.size(F.array_except("b", "a"))
-    return _union([*results, open_pairs.select("pair", direct.cast("long").alias("differing"))])
+            break
+        finer = F.col("table") * 4 + F.pmod(F.xxhash64(F.lit(attempt + 1), "key"), F.lit(4))
+        hashes = stage(hashes.join(failed, ["pair", "table"], "left_semi").withColumn("table", finer))
+    else:
+        single = hashes.groupBy("pair", "key").agg(F.sum("sign").alias("n")).where("n != 0")
+        results.append(single.select("pair", F.lit(1).cast("long").alias("differing")))
+    return _union(results).groupBy("pair").agg(F.sum("differing").alias("differing"))
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
