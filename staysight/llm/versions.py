@@ -21,7 +21,7 @@ PARAGRAPH_CHARS = 160
 #: Cells per table, in three equal parts; a hash falls into one cell of each part.
 CELLS = 24
 #: Paragraphs of both texts per table at the first attempt; a table that fails is split into four.
-TABLE_PARAGRAPHS = 16
+TABLE_PARAGRAPHS = 8
 ATTEMPTS = 6
 PEEL_ROUNDS = 12
 
@@ -75,6 +75,14 @@ def _peeled(cells: Column, attempt: int) -> Column:
                        lambda s: F.struct(s["found"].alias("found"), (F.size(s["cells"]) == 0).alias("complete")))
 
 
+def _table(key: Column, attempt: int) -> Column:
+    """The table of a hash: one of ``tables`` at first, then one of four for each split."""
+    table = F.pmod(F.xxhash64(F.lit(0), key), F.col("tables"))
+    for split in range(1, attempt + 1):
+        table = table * 4 + F.pmod(F.xxhash64(F.lit(split), key), F.lit(4))
+    return table
+
+
 def count_differences(pairs: DataFrame) -> DataFrame:
     """Count the paragraphs that only one of two texts has.
 
@@ -82,26 +90,30 @@ def count_differences(pairs: DataFrame) -> DataFrame:
     result is (pair, differing), without pairs that don't differ. A pair's hashes are
     dealt out to tables by hash. The hashes of tables that can't be emptied, and only
     those, are dealt out to four times as many; what is left after the last attempt is
-    compared hash by hash.
+    compared directly.
     """
     signed = F.concat(F.transform("a", lambda h: F.struct(h.alias("key"), F.lit(1).alias("sign"))),
                       F.transform("b", lambda h: F.struct(h.alias("key"), F.lit(-1).alias("sign"))))
-    tables = F.ceil((F.size("a") + F.size("b")) / TABLE_PARAGRAPHS)
-    hashes = (pairs.repartition("pair").select("pair", tables.alias("tables"), F.explode(signed).alias("h"))
-              .select("pair", F.pmod(F.xxhash64(F.lit(0), "h.key"), "tables").alias("table"), "h.key", "h.sign"))
+    open_pairs = pairs.withColumn("tables", F.ceil((F.size("a") + F.size("b")) / TABLE_PARAGRAPHS))
     results = []
     for attempt in range(ATTEMPTS):
+        hashes = (open_pairs.repartition("pair").select("pair", "tables", F.explode(signed).alias("h"))
+                  .select("pair", _table(F.col("h.key"), attempt).alias("table"), "h.key", "h.sign"))
         peeled = stage(_cells(hashes, ["pair", "table"], attempt)
                        .select("pair", "table", _peeled(F.col("cells"), attempt).alias("p")).select("pair", "table", "p.*"))
         results.append(peeled.where("complete").select("pair", F.col("found").cast("long").alias("differing")))
-        failed = peeled.where("not complete").select("pair", "table")
+        failed = peeled.where("not complete")
         if failed.isEmpty():
             break
-        finer = F.col("table") * 4 + F.pmod(F.xxhash64(F.lit(attempt + 1), "key"), F.lit(4))
-        hashes = stage(hashes.join(failed, ["pair", "table"], "left_semi").withColumn("table", finer))
+
+        def unsolved(side: str, attempt: int = attempt) -> Column:
+            return F.filter(side, lambda h: F.array_contains("failed", _table(h, attempt))).alias(side)
+
+        open_pairs = stage(open_pairs.join(failed.groupBy("pair").agg(F.collect_list("table").alias("failed")), "pair")
+                           .select("pair", "tables", unsolved("a"), unsolved("b")))
     else:
-        single = hashes.groupBy("pair", "key").agg(F.sum("sign").alias("n")).where("n != 0")
-        results.append(single.select("pair", F.lit(1).cast("long").alias("differing")))
+        direct = F.size(F.array_except("a", "b")) + F.size(F.array_except("b", "a"))
+        results.append(open_pairs.select("pair", direct.cast("long").alias("differing")))
     return _union(results).groupBy("pair").agg(F.sum("differing").alias("differing"))
 
 

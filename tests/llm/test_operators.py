@@ -207,6 +207,15 @@ def test_language_profiles(spark, docs, none):
     assert language.identify_languages(none, language.train_profiles(none), ["doc_id"]).count() == 0
 
 
+@pytest.mark.parametrize("per_table, attempts", [(100, 6), (1000, 1)])
+def test_versions_split_tables_that_are_too_full(spark, monkeypatch, per_table, attempts):
+    monkeypatch.setattr(versions, "TABLE_PARAGRAPHS", per_table)
+    monkeypatch.setattr(versions, "ATTEMPTS", attempts)
+    pairs = spark.createDataFrame([(0, list(range(500)), list(range(300, 900))), (1, [1], [2])],
+                                  "pair long, a array<long>, b array<long>")
+    assert {r.pair: r.differing for r in versions.count_differences(pairs).collect()} == {0: 600, 1: 2}
+
+
 def test_versions_count_differing_paragraphs(spark, docs, none):
     sets = [([1, 2, 3], [2, 3, 4]), ([], [5]), (list(range(500)), list(range(300, 900))), ([7], [7])]
     pairs = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(sets)], "pair long, a array<long>, b array<long>")
