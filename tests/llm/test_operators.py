@@ -211,9 +211,10 @@ def test_language_profiles(spark, docs, none):
 def test_versions_split_tables_that_are_too_full(spark, monkeypatch, per_table, attempts):
     monkeypatch.setattr(versions, "TABLE_PARAGRAPHS", per_table)
     monkeypatch.setattr(versions, "ATTEMPTS", attempts)
-    pairs = spark.createDataFrame([(0, list(range(500)), list(range(300, 900))), (1, [1], [2])],
-                                  "pair long, a array<long>, b array<long>")
-    assert {r.pair: r.differing for r in versions.count_differences(pairs).collect()} == {0: 600, 1: 2}
+    a, b = range(500), range(300, 900)
+    pairs = spark.createDataFrame([(0, list(a), list(b)), (1, [1], [2])], "pair long, a array<long>, b array<long>")
+    found = {r.pair: r.differing for r in versions.count_differences(pairs).collect()}
+    assert found == {0: len(set(a) ^ set(b)), 1: 2}
 
 
 def test_versions_count_differing_paragraphs(spark, docs, none):
