@@ -53,5 +53,13 @@ def build_star_frames(cleaned: DataFrame, materialize: bool = True) -> Star:
     return Star(hotels, customers, days, fact, cleaned)
 
 
+def check_star(s: Star) -> None:
+    """Raise unless every key of the star is unique, present and matched."""
+    checks = star.integrity_checks(s.cleaned, s.hotels, s.customers, s.days, s.fact)
+    bad = [(r["check"], r["violations"]) for r in checks.where("violations > 0").collect()]
+    if bad:
+        raise StarBuildError(f"star integrity violations: {bad}")
+
+
 def star_of(spark: SparkSession, data_dir: str) -> Star:
     return build_star_frames(cleaned_bookings(spark, data_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,14 +137,42 @@ def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.mutual_information(sample, p.kept)
 
 
+def save_model(p: Preparation, model_dir: str) -> None:
+    """Store the forest with all that was fitted to prepare its inputs."""
+    fitted = p.fitted
+    write_parquet(fitted.encodings, f"{model_dir}/encodings")
+    state = p.matrix.sparkSession.createDataFrame(
+        [(fitted.global_mean, fitted.moments, fitted.vocabulary, p.kept)],
+        "global_mean double, moments array<struct<column_name string, mean double, divisor double>>, "
+        "vocabulary array<struct<source_column string, value string, feature_name string>>, kept array<string>")
+    write_parquet(state, f"{model_dir}/preparation")
+    p.model.write().overwrite().save(f"{model_dir}/forest_model")
+
+
+def score_with_saved(cleaned: DataFrame, model_dir: str) -> DataFrame:
+    """(row_id, cancel_probability) of cleaned bookings by a model that ``save_model`` stored.
+
+    The label is not needed. Values that training never saw get the training mean
+    (encoded columns) or no indicator; missing numeric inputs are an error.
+    """
+    spark = cleaned.sparkSession
+    state = spark.read.parquet(f"{model_dir}/preparation").first()
+    fitted = M.FittedPreparation(state["global_mean"], spark.read.parquet(f"{model_dir}/encodings"),
+                                 [tuple(v) for v in state["vocabulary"]], [tuple(m) for m in state["moments"]])
+    batch = cleaned.withColumns({schema.LABEL: F.lit(None).cast("int"), "dataset_split": F.lit("new")})
+    M.check_numeric_inputs(batch)
+    model = RandomForestClassificationModel.load(f"{model_dir}/forest_model")
+    return forest.score(model, M.model_matrix(batch, fitted), state["kept"]).select(ID, "cancel_probability")
+
+
 def score_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest probability of cancellation for every cleaned booking.
 
-    The model is fitted on training rows only and saved, so later batches can
-    be scored with ``RandomForestClassificationModel.load``.
+    The model is fitted on training rows only and saved with its preparation, so
+    that ``score_with_saved`` can score later batches.
     """
     p = prepare(spark, data_dir)
-    p.model.write().overwrite().save(f"{work_dir(spark, 'forest')}/forest_model")
+    save_model(p, work_dir(spark, "forest"))
     return forest.score(p.model, p.matrix, p.kept).select(ID, "dataset_split", "cancel_probability")
 
 
@@ -219,7 +248,7 @@ def run_prepare_model_data(spark: SparkSession, data_dir: str,
     out = output_dir or work_dir(spark, "model")
     p = prepare(spark, data_dir)
     run_modeling_dataset(p, f"{out}/modeling_dataset")
-    p.model.write().overwrite().save(f"{out}/forest_model")
+    save_model(p, out)
     report = stage(_report(p))
     write_csv(report, f"{out}/feature_selection_report", single_file=True)
     scored = stage(forest.score(p.model, p.matrix, p.kept))

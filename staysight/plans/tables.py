@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staysight.operators import cleaning, reports, star, summaries
 from staysight.operators.storage import narrowed, storage_types
-from staysight.plans.common import StarBuildError, build_star_frames, cleaned_bookings, star_of
+from staysight.plans.common import build_star_frames, check_star, cleaned_bookings, star_of
 from staysight.session import stage, work_dir
 from staysight.sources.sinks import write_csv, write_parquet, write_report_csv
 
@@ -113,10 +113,7 @@ def run_build_star(spark: SparkSession, data_dir: str, output_dir: str | None =
     out = output_dir or work_dir(spark, "star")
     cleaned = cleaned_bookings(spark, data_dir)
     s = build_star_frames(cleaned)
-    checks = star.integrity_checks(s.cleaned, s.hotels, s.customers, s.days, s.fact)
-    bad = [(r["check"], r["violations"]) for r in checks.where("violations > 0").collect()]
-    if bad:
-        raise StarBuildError(f"star integrity violations: {bad}")
+    check_star(s)
     tables = {"dim_hotel": s.hotels, "dim_customer": s.customers, "dim_date": s.days,
               "fact_bookings": s.fact.repartitionByRange("date_id", "booking_id").sortWithinPartitions(
                   "date_id", "booking_id")}
