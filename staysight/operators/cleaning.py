@@ -48,11 +48,12 @@ def fill_missing(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 def fill_audit(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Missing values per filled column before and after the fill, in one pass."""
     columns = columns or schema.FILL_ZERO_COLUMNS
-    row = raw.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    stacked = row.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("missing_before"))
+    both = fill_missing(raw.withColumns({f"_raw_{c}": F.col(c) for c in columns}), columns)
+    row = both.agg(*[F.count_if(F.col(c).isNull()).alias(c) for p in columns for c in (f"_raw_{p}", p)])
+    return row.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"_raw_{c}").cast("long").alias("missing_before"),
+                 F.col(c).cast("long").alias("missing_after"))
         for c in columns])).alias("r")).select("r.*")
-    return stacked.withColumn("missing_after", F.lit(0).cast("long"))
 
 
 def fences(df: DataFrame, measure: str) -> Fences:

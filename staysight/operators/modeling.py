@@ -158,15 +158,28 @@ class NameCollision(ValueError):
     """Two indicator columns would get one sanitised name."""
 
 
+class TooManyValues(ValueError):
+    """A column has too many different values to give each its own indicator."""
+
+
+#: Each value becomes a column of the model matrix, so their number must stay small.
+MAX_INDICATORS = 5000
+
+
 def one_hot_vocabulary(split: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """(source_column, value, feature_name) for every non-NULL training value; none dropped."""
+    """(source_column, value, feature_name) for every non-NULL training value; none dropped.
+
+    More than ``MAX_INDICATORS`` values are an error.
+    """
     columns = columns or schema.ONE_HOT_INPUTS
     train = train_rows(split)
     long = train.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("source_column"), F.col(c).cast("string").alias("value"))
         for c in columns])).alias("p")).select("p.*").where(F.col("value").isNotNull())
     vocab = long.distinct()
-    rows = sorted((r["source_column"], r["value"]) for r in vocab.collect())
+    rows = sorted((r["source_column"], r["value"]) for r in vocab.limit(MAX_INDICATORS + 1).collect())
+    if len(rows) > MAX_INDICATORS:
+        raise TooManyValues(f"more than {MAX_INDICATORS} values in {columns}")
     named = [(c, v, sanitize_feature_name(f"{c}_{v}")) for c, v in rows]
     seen: dict[str, tuple[str, str]] = {}
     for c, v, name in named:

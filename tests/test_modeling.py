@@ -70,6 +70,14 @@ def test_names_are_sanitised_and_collisions_fail(spark):
         M.one_hot_vocabulary(split, ["distribution_channel"])
 
 
+def test_one_hot_refuses_too_many_values(spark, monkeypatch):
+    monkeypatch.setattr(M, "MAX_INDICATORS", 3)
+    split = spark.createDataFrame([(i, f"m{i}", "train") for i in range(4)], "row_id long, meal string, dataset_split string")
+    assert M.one_hot_vocabulary(split.where("row_id < 3"), ["meal"]).count() == 3
+    with pytest.raises(M.TooManyValues):
+        M.one_hot_vocabulary(split, ["meal"])
+
+
 def test_auc_small_case(spark):
     df = spark.createDataFrame([(0, 0.1, "s"), (0, 0.5, "s"), (1, 0.5, "s"), (1, 0.9, "s"), (1, 0.2, "t")],
                                "is_canceled int, score double, dataset_split string")
