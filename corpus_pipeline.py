@@ -40,13 +40,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents in an order that interleaves their sources at target weights."""
-    return mixing.in_turn(mixing.mix_sources(docs))
+    """The documents with their turn in an order that interleaves their sources at target weights."""
+    return mixing.in_turn(mixing.mix_sources(docs), keep_turn=True)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every document's tokens in training sequences."""
-    return packing.pack_documents(docs)
+    """The place of every document's tokens in training sequences, which follow the mixed order."""
+    return packing.pack_documents(docs, order="__turn")
 
 
 STAGES = [

@@ -10,25 +10,33 @@ lengths, whose size depends on the sequence length and not on the corpus:
 2. the fractional solution is rounded down, and the pieces it leaves over are
    packed largest first;
 3. pieces are numbered within their length, and a number decides the sequence
-   and the offset, so placing them needs no further shuffle.
+   and the offset.
+
+The corpus is packed in stretches, one after another, so that sequences keep the
+order of their documents at large: a mix of sources stays a mix.
 """
 
 from __future__ import annotations
 
 import os
 from bisect import bisect_left, bisect_right
+from math import ceil
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from staysight.llm.texts import map_texts, number_within, read_documents, stage
+from staysight.llm.texts import map_texts, read_documents, stage
 from staysight.llm.wordpieces import word_tokenizer
+from staysight.operators.ranking import prefix_totals
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
+#: Sequences that are packed together; each such stretch may leave one of them partly filled.
+STRETCH_SEQUENCES = 4096
 END_ID = 1
 #: How far a length's price moves with the share of its pieces not yet placed.
 PRICE_RATE = 0.05
@@ -151,12 +159,8 @@ def round_patterns(fractional: dict[tuple, float], histogram: dict[int, int],
     return plan
 
 
-def place_pieces(numbered: DataFrame, plan: list[tuple[int, tuple]]) -> DataFrame:
-    """Turn each piece's number within its length into sequence_id and offset.
-
-    The plan has a few rows per pattern and length; its size is bounded by the
-    number of different lengths, so every task can hold it.
-    """
+def place_pieces(lengths: np.ndarray, plan: list[tuple[int, tuple]]) -> tuple[np.ndarray, np.ndarray]:
+    """(sequence, offset) of every piece; pieces of one length take its places in their order."""
     slots, used, sequence = [], {}, 0
     for times, pattern in plan:
         offset = 0
@@ -166,35 +170,66 @@ def place_pieces(numbered: DataFrame, plan: list[tuple[int, tuple]]) -> DataFram
             offset += count * length
         sequence += times
     table = np.array(sorted(slots), np.int64).reshape(-1, 5)
-    schema = numbered.drop("number").schema.add("sequence_id", "long").add("offset", "long")
+    order = np.argsort(lengths, kind="stable")
+    ascending, number = lengths[order], np.empty(len(lengths), np.int64)
+    number[order] = np.arange(len(lengths)) - np.searchsorted(ascending, ascending)
+    at = np.searchsorted((table[:, 0] << 44) + table[:, 1], (lengths << 44) + number, "right") - 1
+    _, first, count, start, offset = table[at].T
+    turn, place_in = np.divmod(number - first, count)
+    return start + turn, offset + place_in * lengths
 
-    def place(batches):
-        keys = (table[:, 0] << 44) + table[:, 1]
+
+def pack_stretches(stretches: DataFrame, capacity: int) -> DataFrame:
+    """Pack every partition on its own; adds sequence_id (from 0 in each partition) and offset.
+
+    Sequences are shuffled within their partition: a plan lists them by pattern, which
+    would put documents of like length, and so often of one source, side by side.
+    """
+    schema = T.StructType([*stretches.schema, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
+
+    def pack(batches):
+        batches = [batch for batch in batches if batch.num_rows]
+        if not batches:
+            return
+        lengths = np.concatenate([batch.column("length").to_numpy() for batch in batches])
+        histogram = dict(zip(*(part.tolist() for part in np.unique(lengths, return_counts=True))))
+        plan = round_patterns(solve_fractional(histogram, capacity), histogram, capacity)
+        sequence, offset = place_pieces(lengths, plan)
+        sequence = np.random.default_rng(0).permutation(sum(times for times, _ in plan))[sequence]
+        start = 0
         for batch in batches:
-            length, number = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("length", "number"))
-            _, first, count, start, offset = table[np.searchsorted(keys, (length << 44) + number, "right") - 1].T
-            kept = [batch.column(name) for name in schema.names[:-2]]
-            turn, place_in = np.divmod(number - first, count)
+            end = start + batch.num_rows
             yield pa.RecordBatch.from_arrays(
-                kept + [pa.array(start + turn), pa.array(offset + place_in * length)], names=schema.names)
+                [*batch.columns, pa.array(sequence[start:end]), pa.array(offset[start:end])], names=schema.names)
+            start = end
 
-    return numbered.mapInArrow(place, schema)
+    return stretches.mapInArrow(pack, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = SEQUENCE_TOKENS,
-                   with_ids: bool = False) -> DataFrame:
+                   with_ids: bool = False, order: str | None = None,
+                   stretch_sequences: int = STRETCH_SEQUENCES) -> DataFrame:
     """Place every document in token sequences of at most ``capacity`` ids.
 
     Returns one row per piece: doc_id, piece, start, length, ids_crc32,
     sequence_id and offset, plus ids with ``with_ids``. Sequences have no gaps.
-    Repeated or NULL doc_ids are packed like any other row; an empty table gives
-    an empty result.
+    They follow the column ``order``, if given, in stretches of about
+    ``stretch_sequences``; otherwise documents come in random order. Repeated or NULL
+    doc_ids are packed like any other row; an empty table gives an empty result.
     """
-    pieces = stage(token_pieces(docs, tokenizer_path, capacity, with_ids=with_ids))
-    histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    plan = round_patterns(solve_fractional(histogram, capacity), histogram, capacity)
-    numbered = number_within(pieces, "length", ["doc_id", "piece"], "number")
-    return place_pieces(numbered, plan)
+    pieces = stage(token_pieces(docs, tokenizer_path, capacity, ("doc_id", *([order] if order else [])), with_ids))
+    # Short pieces count for more than their length, so that a stretch has a bounded number of rows.
+    room = pieces.agg(F.sum(F.greatest("length", F.lit(capacity // 64)))).first()[0] or 0
+    by = [*([order] if order else []), F.xxhash64("doc_id", "piece", "ids_crc32"), "__row"]
+    stretches = (pieces.withColumn("__row", F.monotonically_increasing_id())
+                 .repartitionByRange(ceil(room / capacity / stretch_sequences) or 1, *by).sortWithinPartitions(*by)
+                 .drop("__row", *([order] if order else [])).withColumn("__stretch", F.spark_partition_id()))
+    packed = stage(pack_stretches(stretches, capacity))
+    sizes = packed.groupBy("__stretch").agg((F.max("sequence_id") + 1).alias("sequences"))
+    starts = prefix_totals(sizes, ["__stretch"], sums=["sequences"]).select("__stretch", "before_sequences")
+    return (packed.join(F.broadcast(starts), "__stretch")
+            .withColumn("sequence_id", F.col("sequence_id") + F.col("before_sequences"))
+            .drop("__stretch", "before_sequences"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -183,6 +183,24 @@ def test_mixing_keeps_every_row_and_column(docs, none):
     assert mixing.mix_sources(none).count() == 0
 
 
+def test_packed_sequences_follow_the_mix(spark):
+    """Consecutive sequences hold the sources at their targets, though one source has only short documents."""
+    rows = [(i, "river " * (20 if i % 4 else 60), "short" if i % 4 else "long") for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.in_turn(mixing.mix_sources(docs, {"short": 1, "long": 3}, 2000), keep_turn=True)
+    packed = packing.pack_documents(mixed, capacity=256, order="__turn", stretch_sequences=50).collect()
+    sequences = 1 + max(r.sequence_id for r in packed)
+    share = []
+    for part in range(10):
+        tokens = {0: 0, 1: 0}
+        for r in packed:
+            if r.sequence_id * 10 // sequences == part:
+                tokens[min(1, r.doc_id % 4)] += r.length
+        share.append(tokens[0] / sum(tokens.values()))
+    # The long documents run out after two thirds of the corpus.
+    assert all(abs(s - 0.75) < 0.05 for s in share[:6]) and max(share[7:]) < 0.05
+
+
 @pytest.mark.parametrize("content_hash", [exact_dedup.hash128, lambda text: F.length(text).cast("string")])
 def test_exact_copies(docs, none, content_hash):
     groups = {}
