@@ -167,13 +167,12 @@ def test_token_counts_cover_every_row(docs):
     assert {r.doc_id: r.n_words for r in rows} == {i: len(t.split()) for i, t in TEXTS.items()}
 
 
-def test_schedule_stays_within_one_block_of_the_target():
-    turns = mixing.whole_shares({"a": 5, "b": 3, "c": 0.01}, 100)
-    given = mixing.earliest_deadline_first(turns)
-    assert sorted(sum(given.values(), [])) == list(range(100))
-    for source, own in given.items():
-        for now in range(101):
-            assert abs(sum(t < now for t in own) - now * turns[source] / 100) < 1
+def test_small_sources_keep_their_own_weight(spark):
+    """A high target for the smallest of many sources brings it first."""
+    rows = [(i, "x" * (10 if i % 150 == 7 else 100), f"s{i % 150}") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(docs, {f"s{i}": 1000 if i == 7 else 1 for i in range(150)}, 500).orderBy("__turn")
+    assert sum(r.source == "s7" for r in mixed.limit(30).collect()) == 20
 
 
 def test_mixing_keeps_every_row_and_column(docs, none):
