@@ -167,6 +167,34 @@ def test_token_counts_cover_every_row(docs):
     assert {r.doc_id: r.n_words for r in rows} == {i: len(t.split()) for i, t in TEXTS.items()}
 
 
+def _furthest_off(rows, weights):
+    """The most bytes by which a source is off its requested share, until the first source runs out."""
+    left, done, total, worst = {}, dict.fromkeys(weights, 0), 0, 0
+    for r in rows:
+        left[r.source] = left.get(r.source, 0) + r.size
+    for r in sorted(rows, key=lambda r: r["__turn"]):
+        done[r.source] += r.size
+        total += r.size
+        worst = max(worst, *(abs(done[s] - w * total) for s, w in weights.items()))
+        if done[r.source] == left[r.source]:
+            return worst
+
+
+@pytest.mark.parametrize("weights", [
+    {"a": 5 / 8.01, "b": 3 / 8.01, "c": 0.01 / 8.01},
+    {"a": 1 / 3} | {f"s{i}": 2 / 57 for i in range(19)},
+    {"a": 0.5, "b": 0.0004} | {f"s{i}": 0.4996 / 130 for i in range(130)}])
+def test_mix_stays_within_one_block_of_the_requested_weights(spark, weights):
+    """In bytes, with documents of very different length."""
+    rng, rows = random.Random(4), []
+    for source, weight in weights.items():
+        for _ in range(max(3, round(weight * 20_000))):
+            rows.append((len(rows), "x" * (5000 if rng.random() < 0.01 else rng.randint(0, 400)), source))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(docs, weights, 20_000).select("source", "__turn", (F.length("text") + 1).alias("size"))
+    assert _furthest_off(mixed.collect(), weights) < 20_000
+
+
 def test_small_sources_keep_their_own_weight(spark):
     """A high target for the smallest of many sources brings it first."""
     rows = [(i, "x" * (10 if i % 150 == 7 else 100), f"s{i % 150}") for i in range(3000)]
