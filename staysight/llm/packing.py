@@ -4,9 +4,10 @@ Documents become token ids with a closing id; only those longer than a sequence
 are cut. What is left is a cutting-stock problem over the histogram of piece
 lengths, whose size depends on the sequence length and not on the corpus:
 
-1. its configuration linear program (how many sequences to fill by which
-   combination of lengths) is solved by multiplicative weights; a knapsack
-   dynamic program finds the best combination at the current length prices;
+1. packing largest first is enough where it comes close to the lower bound;
+   otherwise the configuration linear program (how many sequences to fill by which
+   combination of lengths) is solved by multiplicative weights, with combinations
+   that a knapsack dynamic program finds at the current length prices;
 2. the fractional solution is rounded down, and the pieces it leaves over are
    packed largest first;
 3. pieces are numbered within their length, and a number decides the sequence
@@ -38,8 +39,11 @@ SEQUENCE_TOKENS = 4096
 #: Sequences that are packed together; each such stretch may leave one of them partly filled.
 STRETCH_SEQUENCES = 4096
 END_ID = 1
-#: How far a length's price moves with the share of its pieces not yet placed.
-PRICE_RATE = 0.05
+#: How far above the lower bound a plan may be, as a share, to be taken without further search.
+TOLERANCE = 0.001
+#: Knapsack tables per linear program, and steps of the weights after each.
+PRICINGS = 8
+STEPS = 2000
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = SEQUENCE_TOKENS,
@@ -104,31 +108,74 @@ def _pattern(first: int, choice: np.ndarray, capacity: int) -> tuple[tuple[int,
     return tuple(sorted(counts.items(), reverse=True))
 
 
+def _balance(patterns: list[tuple], lengths: np.ndarray, demand: np.ndarray, scale: float) -> tuple[np.ndarray, np.ndarray]:
+    """(sequences per pattern that cover the demand, price per length), by multiplicative weights.
+
+    Each small step raises the weights of patterns that earn most and the prices of
+    lengths that are covered least; both are averaged over all steps.
+    """
+    row = np.repeat(np.arange(len(patterns)), [len(p) for p in patterns])
+    pairs = np.array([pair for p in patterns for pair in p])
+    column = np.searchsorted(lengths, pairs[:, 0])
+    part = pairs[:, 1] * scale / demand[column]
+    rate = 0.5 / part.max()
+    earned, covered = np.zeros(len(patterns)), np.zeros(len(lengths))
+    last_gain, last_cover = earned, covered
+    shares, prices = np.zeros(len(patterns)), np.zeros(len(lengths))
+    for _ in range(STEPS):
+        # The latest gain counts twice, as a guess of the next one.
+        share = np.exp(rate * (earned + last_gain - (earned + last_gain).max()))
+        price = np.exp(-rate * (covered + last_cover - (covered + last_cover).min()))
+        share, price = share / share.sum(), price / price.sum()
+        last_gain = np.bincount(row, part * price[column], len(patterns))
+        last_cover = np.bincount(column, part * share[row], len(lengths))
+        earned, covered = earned + last_gain, covered + last_cover
+        shares, prices = shares + share, prices + price
+    return shares * scale / covered.min(), prices / STEPS / demand
+
+
 def solve_fractional(histogram: dict[int, int], capacity: int) -> dict[tuple, float]:
     """Sequences per pattern (a combination of lengths), as fractions that cover every piece.
 
-    Multiplicative weights: a length's price grows exponentially with the share
-    of its pieces still uncovered. Every round builds one knapsack table and takes
-    the best pattern around each length, least covered lengths first.
+    A knapsack table gives the best patterns at the current prices, and the patterns
+    found so far are balanced anew. The prices also give a lower bound; the search ends
+    near it, or after PRICINGS tables.
     """
-    demand = {length: float(n) for length, n in histogram.items() if n}
-    left = dict(demand)
-    found: dict[tuple, float] = {}
-    while left:
-        lengths = np.array(sorted(left))
-        uncovered = np.array([left[length] / demand[length] for length in lengths.tolist()])
-        prices = lengths / capacity * np.exp(PRICE_RATE * (uncovered - 1))
+    lengths = np.array(sorted(length for length, n in histogram.items() if n), np.int64)
+    if not len(lengths):
+        return {}
+    demand = np.array([histogram[length] for length in lengths.tolist()], float)
+    first = round_patterns({}, histogram, capacity)
+    found = dict.fromkeys(tuple(sorted(pattern, reverse=True)) for _, pattern in first)
+    scale, prices, best, bound = float(sum(times for times, _ in first)), lengths / capacity, None, 0.0
+    for _ in range(PRICINGS):
         choice = _best_fill(lengths, prices, capacity)
-        for first in lengths[np.lexsort((-lengths, -uncovered))].tolist():
-            pattern = _pattern(first, choice, capacity)
-            times = min(left.get(length, 0.0) / count for length, count in pattern)
-            if times > 0:
-                found[pattern] = found.get(pattern, 0.0) + times
-                for length, count in pattern:
-                    left[length] -= times * count
-                    if left[length] <= 1e-9 * demand[length]:
-                        del left[length]
-    return found
+        price = dict(zip(lengths.tolist(), prices.tolist()))
+        new = [_pattern(length, choice, capacity) for length in lengths.tolist()]
+        bound = max(bound, demand @ prices / max(sum(price[length] * n for length, n in p) for p in new))
+        if best is not None and best.sum() <= bound * (1 + TOLERANCE):
+            break
+        found |= dict.fromkeys(new)
+        best, prices = _balance(list(found), lengths, demand, scale)
+    return {pattern: amount for pattern, amount in zip(found, best.tolist()) if amount > 0}
+
+
+def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int, tuple]]:
+    """Patterns and how often to use them, for every piece once and in few sequences.
+
+    Packing largest first often needs no more sequences than the tokens fill, up to
+    TOLERANCE; only otherwise is the linear program solved.
+    """
+    def sequences(plan: list[tuple[int, tuple]]) -> int:
+        return sum(times for times, _ in plan)
+
+    plan = round_patterns({}, histogram, capacity)
+    least = ceil(sum(length * n for length, n in histogram.items()) / capacity)
+    if sequences(plan) <= least * (1 + TOLERANCE):
+        return plan
+    solved = solve_fractional(histogram, capacity)
+    ordered = dict(sorted(solved.items(), key=lambda item: -item[1]))
+    return min(plan, round_patterns(ordered, histogram, capacity), key=sequences)
 
 
 def round_patterns(fractional: dict[tuple, float], histogram: dict[int, int],
@@ -193,7 +240,7 @@ def pack_stretches(stretches: DataFrame, capacity: int) -> DataFrame:
             return
         lengths = np.concatenate([batch.column("length").to_numpy() for batch in batches])
         histogram = dict(zip(*(part.tolist() for part in np.unique(lengths, return_counts=True))))
-        plan = round_patterns(solve_fractional(histogram, capacity), histogram, capacity)
+        plan = plan_sequences(histogram, capacity)
         sequence, offset = place_pieces(lengths, plan)
         sequence = np.random.default_rng(0).permutation(sum(times for times, _ in plan))[sequence]
         start = 0

@@ -76,6 +76,18 @@ def test_packing_plan_places_every_length_once():
     assert placed == histogram and sum(times for times, _ in plan) <= 12
 
 
+@pytest.mark.parametrize("histogram, least", [
+    ({2458: 1000, 1638: 1000, 819: 2000}, 1400), ({2058: 600, 1044: 600, 1034: 600, 1004: 1200}, 900)])
+def test_packing_plan_is_near_the_optimum_for_a_few_dominant_lengths(histogram, least):
+    """Filling sequences by price alone takes 7% more for the first, largest first 22% more for the second."""
+    plan = packing.plan_sequences(histogram, 4096)
+    placed = {}
+    for times, pattern in plan:
+        for length, count in pattern:
+            placed[length] = placed.get(length, 0) + times * count
+    assert placed == histogram and sum(times for times, _ in plan) <= 1.01 * least
+
+
 # Invented contact data, made up for this test.
 PERSONAL = [
     "mail a.b@mail.example.com_x@b.org, or a@b", "hosts 10.0.0.1 and 300.1.1.1 and 1.2.3.4.5.6.7.8", "4111 1111 1111 1111 or 4111111111111112",
