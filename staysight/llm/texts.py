@@ -28,7 +28,8 @@ def whole_text(text: str = "text") -> Column:
     return F.coalesce(F.col(text).cast("string"), F.lit(""))
 
 
-def _slices(batch: pa.RecordBatch, place: int) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, place: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that the texts in column ``place`` fill about SLICE_BYTES at a time."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(place)), 0).to_numpy(zero_copy_only=False))
     start = 0
     while start < batch.num_rows:
@@ -57,7 +58,7 @@ def map_texts(docs: DataFrame, keep: list[str], fields: list[tuple[str, str]],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = build()
         for batch in batches:
-            for part in _slices(batch, place):
+            for part in text_slices(batch, place):
                 rows, columns = compute(pc.fill_null(part.column(place), "").to_pylist())
                 kept = [part.column(i) for i in range(len(keep))]
                 if rows is not None:
@@ -122,4 +123,4 @@ def bounded_sample(rows: DataFrame, size: int, key: str) -> DataFrame:
 
 
 __all__ = ["ROW_ADDRESS", "bounded_sample", "map_texts", "number_within", "read_documents", "stage",
-           "whole_text", "with_row_address", "without_rows"]
+           "text_slices", "whole_text", "with_row_address", "without_rows"]
