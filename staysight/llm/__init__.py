@@ -14,6 +14,9 @@ its production settings:
 * ``language``     language identification
 * ``versions``     fingerprints that tell two versions of a text apart
 * ``simhash``      near copies by fingerprint distance
+* ``divergence``   word use of each source against the others and its language
+* ``filter_audit`` what text filters remove in every order, kept up to date as files arrive
+* ``vector_copies`` near copies among embedding vectors, by exact search
 
 A missing text counts as an empty one everywhere. Operators read only the
 columns they name, so further columns, whatever they are called, do no harm.
