@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,15 +55,9 @@ def customer_group_key(customer_type: Column, segment: Column, channel: Column,
 
 
 # Runs of characters other than ASCII letters, digits, underscore and CJK ideographs.
-_NAME_JUNK = re.compile(r"[^0-9a-zA-Z_一-鿿]+")
+_NAME_JUNK = r"[^0-9a-zA-Z_一-鿿]+"
 
 
-def sanitize_feature_name(name: str) -> str:
+def sanitized_name(name: Column) -> Column:
     """Replace each run of other characters with ``_`` and trim edge underscores."""
-    return _NAME_JUNK.sub("_", name).strip("_")
-
-
-def sanitize_name_column(name: Column) -> Column:
-    """Column form of :func:`sanitize_feature_name`."""
-    replaced = F.regexp_replace(name, r"[^0-9a-zA-Z_\x{4e00}-\x{9fff}]+", "_")
-    return F.regexp_replace(replaced, r"^_+|_+$", "")
+    return F.btrim(F.regexp_replace(name, _NAME_JUNK, "_"), F.lit("_"))

@@ -11,12 +11,15 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staysight import schema
-from staysight.functions.labels import sanitize_feature_name
+from staysight.functions.labels import sanitized_name
 from staysight.operators.ranking import prefix_totals, rank_counts
 from staysight.session import stage
 
@@ -45,6 +48,31 @@ def candidate_features(cleaned: DataFrame) -> DataFrame:
     return cleaned.sparkSession.createDataFrame(rows, "column_name string, kind string")
 
 
+@dataclass(frozen=True)
+class ModelInputs:
+    """Which columns a model reads, by how they are prepared."""
+
+    scaled: list[str]
+    encoded: list[str]
+    indicated: list[str]
+
+    @property
+    def names(self) -> list[str]:
+        return [*self.scaled, *self.encoded, *self.indicated]
+
+
+#: The inputs of a model on plain cleaned bookings.
+BOOKING_INPUTS = ModelInputs(schema.SCALED_INPUTS, schema.TARGET_ENCODED_INPUTS, schema.ONE_HOT_INPUTS)
+
+
+def inputs_of(table: DataFrame, encoded: list[str]) -> ModelInputs:
+    """Every candidate column of a table: ``encoded`` ones by target, other text by indicators, numbers scaled."""
+    kinds = [tuple(r) for r in candidate_features(table).collect()]
+    return ModelInputs([c for c, kind in kinds if kind == "numeric" and c not in encoded],
+                       [c for c in encoded if c in table.columns],
+                       [c for c, kind in kinds if kind == "categorical" and c not in encoded])
+
+
 # ---------------------------------------------------------------- split
 
 
@@ -169,25 +197,26 @@ MAX_INDICATORS = 5000
 def one_hot_vocabulary(split: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """(source_column, value, feature_name) for every non-NULL training value; none dropped.
 
-    More than ``MAX_INDICATORS`` values are an error.
+    Two values whose names become equal are an error.
     """
     columns = columns or schema.ONE_HOT_INPUTS
-    train = train_rows(split)
-    long = train.select(F.explode(F.array(*[
+    long = train_rows(split).select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("source_column"), F.col(c).cast("string").alias("value"))
         for c in columns])).alias("p")).select("p.*").where(F.col("value").isNotNull())
-    vocab = long.distinct()
-    rows = sorted((r["source_column"], r["value"]) for r in vocab.limit(MAX_INDICATORS + 1).collect())
+    vocabulary = stage(long.distinct().withColumn("feature_name", sanitized_name(F.concat_ws("_", "source_column", "value"))))
+    shared = vocabulary.groupBy("feature_name").agg(F.count("*").alias("n"), F.min(F.struct("source_column", "value")).alias("a"),
+                                                    F.max(F.struct("source_column", "value")).alias("b")).where("n > 1").first()
+    if shared:
+        raise NameCollision(f"{tuple(shared['a'])} and {tuple(shared['b'])} both map to {shared['feature_name']!r}")
+    return vocabulary
+
+
+def indicators(vocabulary: DataFrame) -> list[tuple[str, str, str]]:
+    """The vocabulary as a list, for building a matrix; more than ``MAX_INDICATORS`` values are an error."""
+    rows = vocabulary.limit(MAX_INDICATORS + 1).collect()
     if len(rows) > MAX_INDICATORS:
-        raise TooManyValues(f"more than {MAX_INDICATORS} values in {columns}")
-    named = [(c, v, sanitize_feature_name(f"{c}_{v}")) for c, v in rows]
-    seen: dict[str, tuple[str, str]] = {}
-    for c, v, name in named:
-        if name in seen:
-            raise NameCollision(f"{seen[name]} and {(c, v)} both map to {name!r}")
-        seen[name] = (c, v)
-    return split.sparkSession.createDataFrame(
-        named, "source_column string, value string, feature_name string")
+        raise TooManyValues(f"more than {MAX_INDICATORS} values to give a column each")
+    return sorted((r["source_column"], r["value"], r["feature_name"]) for r in rows)
 
 
 def indicator_columns(vocab_rows: list[tuple[str, str, str]]) -> dict[str, Column]:
@@ -245,6 +274,7 @@ class FittedPreparation:
     encodings: DataFrame
     vocabulary: list[tuple[str, str, str]]
     moments: list[tuple[str, float, float]]
+    encoded: list[str]
 
     @property
     def scaled_names(self) -> list[str]:
@@ -252,7 +282,7 @@ class FittedPreparation:
 
     @property
     def encoded_names(self) -> list[str]:
-        return [f"{c}_target_encoded" for c in schema.TARGET_ENCODED_INPUTS]
+        return [f"{c}_target_encoded" for c in self.encoded]
 
     @property
     def indicator_names(self) -> list[str]:
@@ -263,13 +293,13 @@ class FittedPreparation:
         return self.scaled_names + self.encoded_names + self.indicator_names
 
 
-def fit_preparation(split: DataFrame) -> FittedPreparation:
+def fit_preparation(split: DataFrame, inputs: ModelInputs = BOOKING_INPUTS) -> FittedPreparation:
     """Fit every preparation step on the training rows.
 
     Null counts per split, the training label mean and the scaling moments
     come from one aggregate pass; encodings and the vocabulary from two more.
     """
-    columns = schema.SCALED_INPUTS
+    columns = inputs.scaled
     train = F.col("dataset_split") == "train"
     aggs = [F.avg(F.when(train, F.col(LABEL).cast("double"))).alias("_g")]
     for c in columns:
@@ -286,15 +316,13 @@ def fit_preparation(split: DataFrame) -> FittedPreparation:
     for c in columns:
         sd = row[f"{c}__s"]
         moments.append((c, row[f"{c}__m"], 1.0 if not sd else sd))
-    enc = stage(target_encoding_fit(split))
-    vocab = [(r["source_column"], r["value"], r["feature_name"])
-             for r in one_hot_vocabulary(split).collect()]
-    return FittedPreparation(row["_g"], enc, vocab, moments)
+    enc = stage(target_encoding_fit(split, inputs.encoded))
+    return FittedPreparation(row["_g"], enc, indicators(one_hot_vocabulary(split, inputs.indicated)), moments, inputs.encoded)
 
 
 def model_matrix(split: DataFrame, fitted: FittedPreparation) -> DataFrame:
     """row_id, label, split, then scaled, target-encoded and indicator columns."""
-    encoded = target_encoding_apply(split, fitted.encodings, fitted.global_mean)
+    encoded = target_encoding_apply(split, fitted.encodings, fitted.global_mean, fitted.encoded)
     cols = {**scaled_columns(fitted.moments),
             **{n: F.col(n) for n in fitted.encoded_names},
             **indicator_columns(fitted.vocabulary)}
@@ -302,20 +330,30 @@ def model_matrix(split: DataFrame, fitted: FittedPreparation) -> DataFrame:
 
 
 def matrix_statistics(train: DataFrame, columns: list[str]) -> DataFrame:
-    """Per matrix column over training rows: population variance, min, max, and the
-    covariance and standard deviations needed for the correlation with the label.
+    """Per matrix column over training rows: population variance, smallest and largest value,
+    and the covariance and standard deviations needed for the correlation with the label.
 
-    The columns are unpivoted into (feature, value) pairs and aggregated by
-    feature, so one pass with a handful of aggregates serves any width.
+    Each row is one vector, summarised per label value; the few summaries are then combined.
     """
-    y = F.col(LABEL).cast("double")
-    long = train.select(y.alias("_y"), F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature_name"), F.col(c).cast("double").alias("x"))
-        for c in columns])).alias("p")).select("_y", "p.*")
-    return long.groupBy("feature_name").agg(
-        F.var_pop("x").alias("variance"), F.min("x").alias("mn"), F.max("x").alias("mx"),
-        F.covar_pop("x", "_y").alias("cov"), F.stddev_pop("x").alias("sd"),
-        F.stddev_pop("_y").alias("_ysd"))
+    vectors = VectorAssembler(inputCols=columns, outputCol="_x", handleInvalid="keep").transform(
+        train.select(F.col(LABEL).cast("double").alias("_y"), *columns))
+    summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(F.col("_x")).alias("s")
+    groups = [(r["_y"], r["s"]["count"], *(r["s"][m].toArray() for m in ("mean", "variance", "min", "max")))
+              for r in vectors.groupBy("_y").agg(summary).collect()]
+    fields = "feature_name string, variance double, mn double, mx double, cov double, sd double, _ysd double"
+    if not groups:
+        return train.sparkSession.createDataFrame([], fields)
+    label, n, mean, variance, least, most = (np.array(part, float) for part in zip(*groups))
+    share = n / n.sum()
+    centre, label_centre = share @ mean, share @ label
+    spread = share @ ((variance * np.maximum(n - 1, 0)[:, None] / n[:, None]) + (mean - centre) ** 2)
+    # A constant column has no variance, whatever rounding leaves of it.
+    least, most = least.min(0), most.max(0)
+    spread = np.where(most > least, spread, 0.0)
+    covariance = (share * (label - label_centre)) @ (mean - centre)
+    label_spread = float(np.sqrt(share @ (label - label_centre) ** 2))
+    rows = zip(columns, *(part.tolist() for part in (spread, least, most, covariance, np.sqrt(spread))), [label_spread] * len(columns))
+    return train.sparkSession.createDataFrame(list(rows), fields)
 
 
 def variance_of(stats: DataFrame) -> DataFrame:
@@ -383,6 +421,17 @@ def auc_by_split(df: DataFrame, score: str, label: str = LABEL,
     return per.select(split, F.col("rows").cast("long").alias("rows"), auc.alias("auc"))
 
 
+def calibration(scores: DataFrame, score: str, bands: int = 10) -> DataFrame:
+    """Rows, mean score and label rate in equal bands of the score, per split; empty bands have NULL rates."""
+    lower = [i / bands for i in range(1, bands)]
+    band = sum((F.when(F.col(score) >= edge, 1).otherwise(0) for edge in lower), F.lit(1))
+    found = scores.groupBy("dataset_split", band.alias("band")).agg(
+        F.count("*").alias("rows"), F.avg(score).alias("predicted_rate"), F.avg(F.col(LABEL).cast("double")).alias("observed_rate"))
+    every = scores.sparkSession.createDataFrame([(s, b) for s in schema.SPLITS for b in range(1, bands + 1)],
+                                                "dataset_split string, band int")
+    return every.join(found, ["dataset_split", "band"], "left").fillna(0, ["rows"])
+
+
 # ---------------------------------------------------------------- mutual information
 
 
@@ -450,6 +499,46 @@ def mutual_information(sample: DataFrame, columns: list[str], k: int = 3,
                       F.greatest(mi, F.lit(0.0)).alias("mutual_information"))
 
 
+INFORMATION_BINS = 20
+
+
+def binned_information(train: DataFrame, columns: list[str], exact: list[str] = ()) -> DataFrame:
+    """How much each column tells about the label, in nats, over all rows of ``train``.
+
+    Numbers, rounded to six places, are cut into up to twenty bins of about equal size;
+    equal values share a bin. Text and the ``exact`` columns have a bin for every value,
+    and NULL has its own. Returns column_name, bins (not empty), information and
+    chance_level, about what an unrelated column would show.
+    """
+    kinds = dict(train.dtypes)
+    as_text = {c for c in columns if c in exact or kinds[c] == "string"}
+    pairs = [F.struct(F.lit(c).alias("column_name"),
+                      (F.col(c).cast("string") if c in as_text else F.lit(None).cast("string")).alias("text"),
+                      # Adding 0 makes a negative zero a plain one.
+                      (F.lit(None).cast("double") if c in as_text else F.round(F.col(c).cast("double"), 6) + 0.0).alias("number"))
+             for c in columns]
+    counts = stage(train.select(F.explode(F.array(*pairs)).alias("p"), F.col(LABEL).alias("_y")).select("p.*", "_y")
+                   .groupBy("column_name", "text", "number", "_y").agg(F.count("*").alias("n")))
+    numbers = counts.where("number is not null").groupBy("column_name", "number").agg(F.sum("n").alias("ties"))
+    ranked = rank_counts(numbers, "number", ["column_name"])
+    # ceil(20 r / n) in whole numbers, with r = below + (ties + 1) / 2.
+    twice = INFORMATION_BINS * (2 * F.col("below") + F.col("ties") + 1)
+    ranked = ranked.select("column_name", "number", twice.alias("_twice"), F.col("n").alias("_n")) \
+        .selectExpr("column_name", "number", "cast((_twice + 2 * _n - 1) div (2 * _n) as string) as bin")
+    binned = counts.join(ranked, ["column_name", "number"], "left").groupBy(
+        "column_name", F.coalesce("bin", "text").alias("bin"), "_y").agg(F.sum("n").alias("n"))
+    total = F.sum("n").over(Window.partitionBy("column_name"))
+    of_bin = F.sum("n").over(Window.partitionBy("column_name", "bin"))
+    of_label = F.sum("n").over(Window.partitionBy("column_name", "_y"))
+    part = F.col("n") / F.col("_all") * F.log(F.col("n") * F.col("_all") / (F.col("_bin") * F.col("_label")))
+    return (binned.select("*", total.alias("_all"), of_bin.alias("_bin"), of_label.alias("_label"))
+            .groupBy("column_name").agg(
+                F.count_distinct(F.struct("bin")).alias("bins"), F.greatest(F.sum(part), F.lit(0.0)).alias("information"),
+                F.first("_all").alias("_all"))
+            .select("column_name", "bins", F.when(F.col("bins") > 1, F.col("information")).otherwise(0.0).alias("information"),
+                    ((F.col("bins") - 1) / (2 * F.col("_all"))).alias("chance_level")))
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -491,7 +580,7 @@ def selection_report(variance: DataFrame, correlation: DataFrame, information: D
 def lineage(fitted: "FittedPreparation") -> DataFrame:
     """(source_column, feature_name) for every matrix column, as the fit created it."""
     rows = [(c, f"{c}_scaled") for c, _, _ in fitted.moments]
-    rows += [(c, f"{c}_target_encoded") for c in schema.TARGET_ENCODED_INPUTS]
+    rows += [(c, f"{c}_target_encoded") for c in fitted.encoded]
     rows += [(c, name) for c, _, name in fitted.vocabulary]
     return fitted.encodings.sparkSession.createDataFrame(rows, "source_column string, feature_name string")
 

@@ -10,13 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staysight import schema
-from staysight.operators import forest, modeling as M
+from staysight.operators import cleaning, forest, modeling as M
 from staysight.operators.features import add_risk_score, cohort_columns, history
 from staysight.plans.common import cleaned_bookings
+from staysight.plans.features import feature_table
 from staysight.session import stage, work_dir
+from staysight.sources.csv_feed import parse_feed
+from staysight.sources.models import latest_version, save_version
 from staysight.sources.sinks import write_csv, write_parquet
+from staysight.sources.tables import read_csv_lines
 
 ID = schema.ID_COLUMN
+#: Names that saved models are found under.
+BOOKING_MODEL = "cancellation-forest"
+FEATURE_MODEL = "feature-forest"
+#: Feature-table columns that are encoded by their cancellation rate.
+ENCODED_FEATURES = [*schema.TARGET_ENCODED_INPUTS, "customer_group_key"]
 
 
 @dataclass
@@ -59,11 +68,20 @@ class Preparation:
     def sample(self) -> DataFrame:
         return stage(M.bounded_sample(self.split))
 
+    @cached_property
+    def scores(self) -> DataFrame:
+        """row_id, dataset_split, label and cancel_probability of every row."""
+        return stage(forest.score(self.model, self.matrix, self.kept))
+
 
 def prepare(spark: SparkSession, data_dir: str) -> Preparation:
-    cleaned = cleaned_bookings(spark, data_dir)
-    split = stage(M.stratified_split(cleaned))
-    return Preparation(cleaned, split, M.fit_preparation(split))
+    return prepare_table(cleaned_bookings(spark, data_dir))
+
+
+def prepare_table(table: DataFrame, inputs: M.ModelInputs = M.BOOKING_INPUTS) -> Preparation:
+    """Split a stored table of bookings and fit the preparation of its model inputs."""
+    split = stage(M.stratified_split(table))
+    return Preparation(table, split, M.fit_preparation(split, inputs))
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,45 +160,115 @@ def save_model(p: Preparation, model_dir: str) -> None:
     fitted = p.fitted
     write_parquet(fitted.encodings, f"{model_dir}/encodings")
     state = p.matrix.sparkSession.createDataFrame(
-        [(fitted.global_mean, fitted.moments, fitted.vocabulary, p.kept)],
+        [(fitted.global_mean, fitted.moments, fitted.vocabulary, fitted.encoded, p.kept)],
         "global_mean double, moments array<struct<column_name string, mean double, divisor double>>, "
-        "vocabulary array<struct<source_column string, value string, feature_name string>>, kept array<string>")
+        "vocabulary array<struct<source_column string, value string, feature_name string>>, "
+        "encoded array<string>, kept array<string>")
     write_parquet(state, f"{model_dir}/preparation")
     p.model.write().overwrite().save(f"{model_dir}/forest_model")
 
 
-def score_with_saved(cleaned: DataFrame, model_dir: str) -> DataFrame:
-    """(row_id, cancel_probability) of cleaned bookings by a model that ``save_model`` stored.
+def score_with_saved(rows: DataFrame, model_dir: str, skip_incomplete: bool = False) -> DataFrame:
+    """(row_id, cancel_probability) of bookings by a model that ``save_model`` stored.
 
     The label is not needed. Values that training never saw get the training mean
-    (encoded columns) or no indicator; missing numeric inputs are an error.
+    (encoded columns) or no indicator. Missing numeric inputs are an error, or give a NULL
+    probability with ``skip_incomplete``.
     """
-    spark = cleaned.sparkSession
+    spark = rows.sparkSession
     state = spark.read.parquet(f"{model_dir}/preparation").first()
     fitted = M.FittedPreparation(state["global_mean"], spark.read.parquet(f"{model_dir}/encodings"),
-                                 [tuple(v) for v in state["vocabulary"]], [tuple(m) for m in state["moments"]])
-    batch = cleaned.withColumns({schema.LABEL: F.lit(None).cast("int"), "dataset_split": F.lit("new")})
-    M.check_numeric_inputs(batch)
+                                 [tuple(v) for v in state["vocabulary"]], [tuple(m) for m in state["moments"]],
+                                 state["encoded"])
+    numbers = [column for column, _, _ in fitted.moments]
+    batch = rows.withColumns({schema.LABEL: F.lit(None).cast("int"), "dataset_split": F.lit("new")})
+    if skip_incomplete:
+        whole = F.lit(True)
+        for column in numbers:
+            whole &= F.col(column).isNotNull()
+        # Incomplete rows pass through the model with zeros, and their result is dropped.
+        batch = batch.withColumn("dataset_split", F.when(whole, "new").otherwise("incomplete")).fillna(0, numbers)
+    else:
+        M.check_numeric_inputs(batch, numbers)
     model = RandomForestClassificationModel.load(f"{model_dir}/forest_model")
-    return forest.score(model, M.model_matrix(batch, fitted), state["kept"]).select(ID, "cancel_probability")
+    scored = forest.score(model, M.model_matrix(batch, fitted), state["kept"])
+    return scored.select(ID, F.when(F.col("dataset_split") == "new", F.col("cancel_probability")).alias("cancel_probability"))
+
+
+def train_cancellation_model(spark: SparkSession, data_dir: str) -> tuple[Preparation, str]:
+    """Fit the forest on cleaned bookings and save it as the newest version of the data's model."""
+    p = prepare(spark, data_dir)
+    return p, save_version(spark, BOOKING_MODEL, data_dir, lambda folder: save_model(p, folder))
 
 
 def score_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest probability of cancellation for every cleaned booking.
 
     The model is fitted on training rows only and saved with its preparation, so
-    that ``score_with_saved`` can score later batches.
+    that later jobs find it and score new bookings.
     """
-    p = prepare(spark, data_dir)
-    save_model(p, work_dir(spark, "forest"))
-    return forest.score(p.model, p.matrix, p.kept).select(ID, "dataset_split", "cancel_probability")
+    p, _ = train_cancellation_model(spark, data_dir)
+    return p.scores.select(ID, "dataset_split", "cancel_probability")
+
+
+def score_csv_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellation probability of every accepted landing line, by the newest saved model.
+
+    Trains only if no model was ever saved for this data. Lines that lack a numeric input
+    get no probability; the scores and the number of such lines are stored.
+    """
+    model = latest_version(spark, BOOKING_MODEL, data_dir) or train_cancellation_model(spark, data_dir)[1]
+    return score_landing_lines(parse_feed(read_csv_lines(spark, data_dir)).accepted, model, work_dir(spark, "feed-scores"))
+
+
+def score_landing_lines(accepted: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
+    """Store (file_name, line_no, cancel_probability) of accepted lines, and how many got none."""
+    spark = accepted.sparkSession
+    rows = cleaning.with_total_stays(cleaning.fill_missing(accepted)).withColumn(ID, F.struct("file_name", "line_no"))
+    scores = score_with_saved(stage(rows), model_dir, skip_incomplete=True)
+    path = write_parquet(scores.select(f"{ID}.*", "cancel_probability"), f"{output_dir}/scores")
+    stored = spark.read.parquet(path)
+    write_parquet(stored.agg(F.count("*").alias("lines"), F.count_if(F.col("cancel_probability").isNull()).alias("not_scored")),
+                  f"{output_dir}/counts")
+    return stored
+
+
+def train_on_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest probability of every cleaned booking from the full feature table.
+
+    Stores the prepared matrix, the report on its columns and the model, which
+    later jobs find under its own name.
+    """
+    table = stage(feature_table(cleaned_bookings(spark, data_dir)))
+    return run_train_on_features(table, data_dir, work_dir(spark, "feature-model"))
+
+
+def run_train_on_features(features: DataFrame, data_dir: str, output_dir: str) -> DataFrame:
+    """Train on a stored feature table; return row_id, dataset_split and cancel_probability."""
+    spark = features.sparkSession
+    p = prepare_table(features, M.inputs_of(features, ENCODED_FEATURES))
+    run_modeling_dataset(p, f"{output_dir}/modeling_dataset")
+    save_version(spark, FEATURE_MODEL, data_dir, lambda folder: save_model(p, folder))
+    write_csv(_report(p), f"{output_dir}/feature_selection_report", single_file=True)
+    return p.scores.select(ID, "dataset_split", "cancel_probability")
+
+
+def input_information(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each input of the feature table tells about cancellation, over all training rows."""
+    table = stage(feature_table(cleaned_bookings(spark, data_dir)))
+    inputs = M.inputs_of(table, ENCODED_FEATURES).names
+    found = M.binned_information(M.train_rows(stage(M.stratified_split(table))), inputs, exact=["agent"])
+    return found.withColumn("from_label", F.col("column_name").rlike(M.TARGET_DERIVED))
+
+
+def forest_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed cancellation rate in ten probability bands, per split."""
+    return M.calibration(prepare(spark, data_dir).scores, "cancel_probability")
 
 
 def forest_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC AUC of the forest per split."""
-    p = prepare(spark, data_dir)
-    scored = stage(forest.score(p.model, p.matrix, p.kept))
-    return M.auc_by_split(scored, "cancel_probability")
+    return M.auc_by_split(prepare(spark, data_dir).scores, "cancel_probability")
 
 
 def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +301,8 @@ def preprocessing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report(p: Preparation) -> DataFrame:
-    info = stage(M.mutual_information(p.matrix.join(p.sample, ID), p.kept))
+    info = stage(M.binned_information(M.train_rows(p.matrix), p.kept).select(
+        F.col("column_name").alias("feature_name"), F.col("information").alias("mutual_information")))
     imp = forest.importances(p.model, p.kept, p.matrix.sparkSession)
     return M.selection_report(p.variance, p.correlation, info, imp)
 
@@ -251,8 +340,7 @@ def run_prepare_model_data(spark: SparkSession, data_dir: str,
     save_model(p, out)
     report = stage(_report(p))
     write_csv(report, f"{out}/feature_selection_report", single_file=True)
-    scored = stage(forest.score(p.model, p.matrix, p.kept))
-    write_csv(M.auc_by_split(scored, "cancel_probability"), f"{out}/forest_auc", single_file=True)
+    write_csv(M.auc_by_split(p.scores, "cancel_probability"), f"{out}/forest_auc", single_file=True)
     write_csv(M.split_report(p.split), f"{out}/split_report", single_file=True)
     summary = preprocessing_summary_of(p)
     write_csv(summary, f"{out}/preprocessing_summary", single_file=True)

@@ -56,11 +56,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder for one run's outputs, beside the checkpoints."""
+def shared_dir(spark: SparkSession, kind: str) -> str:
+    """The folder beside the checkpoints that holds one kind of outputs, the same in every run."""
     root = checkpoint_root(spark).rstrip("/")
     parent = root.rsplit("/", 1)[0] if "/" in root else root
-    return f"{parent}/staysight-runs/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{parent}/staysight-{kind}"
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A new, unique folder for one run's outputs."""
+    return f"{shared_dir(spark, 'runs')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def stage(df: DataFrame) -> DataFrame:

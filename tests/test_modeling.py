@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from staysight.functions.labels import sanitize_feature_name
+from staysight.functions.labels import sanitized_name
 from staysight.operators import modeling as M
 
 
@@ -62,20 +62,66 @@ def test_scaling_and_variance(spark):
 
 
 def test_names_are_sanitised_and_collisions_fail(spark):
-    assert sanitize_feature_name("distribution_channel_TA/TO") == "distribution_channel_TA_TO"
-    assert sanitize_feature_name("lead_time_group_181+") == "lead_time_group_181"
+    names = {"distribution_channel_TA/TO": "distribution_channel_TA_TO", "lead_time_group_181+": "lead_time_group_181",
+             "_城市 – x_": "城市_x"}
+    frame = spark.createDataFrame([(n,) for n in names], "name string")
+    assert {r["name"]: r["clean"] for r in frame.select("name", sanitized_name(F.col("name")).alias("clean")).collect()} == names
     split = spark.createDataFrame([(1, "TA/TO", "train"), (2, "TA TO", "train")],
                                   "row_id long, distribution_channel string, dataset_split string")
     with pytest.raises(M.NameCollision):
         M.one_hot_vocabulary(split, ["distribution_channel"])
 
 
-def test_one_hot_refuses_too_many_values(spark, monkeypatch):
-    monkeypatch.setattr(M, "MAX_INDICATORS", 3)
-    split = spark.createDataFrame([(i, f"m{i}", "train") for i in range(4)], "row_id long, meal string, dataset_split string")
-    assert M.one_hot_vocabulary(split.where("row_id < 3"), ["meal"]).count() == 3
+def test_one_hot_vocabulary_is_whole_but_matrices_refuse_too_many_columns(spark):
+    split = spark.range(6000).selectExpr("id as row_id", "concat('m', id) as meal", "'train' as dataset_split")
+    vocabulary = M.one_hot_vocabulary(split, ["meal"])
+    assert {tuple(r) for r in vocabulary.collect()} == {("meal", f"m{i}", f"meal_m{i}") for i in range(6000)}
     with pytest.raises(M.TooManyValues):
-        M.one_hot_vocabulary(split, ["meal"])
+        M.indicators(vocabulary)
+    assert M.indicators(vocabulary.where("value = 'm7'")) == [("meal", "m7", "meal_m7")]
+
+
+def test_matrix_statistics_equal_direct_aggregates(spark):
+    rnd = random.Random(3)
+    rows = [(rnd.random() < 0.3, rnd.gauss(5, 2), float(i % 2), 4.25) for i in range(101)]
+    df = spark.createDataFrame(rows, "y boolean, a double, b double, c double") \
+        .select(F.col("y").cast("int").alias("is_canceled"), "a", "b", "c").repartition(5)
+    got = {r["feature_name"]: r for r in M.matrix_statistics(df, ["a", "b", "c"]).collect()}
+    for c in "abc":
+        want = df.agg(F.var_pop(c), F.min(c), F.max(c), F.covar_pop(c, "is_canceled"), F.stddev_pop(c),
+                      F.stddev_pop("is_canceled")).first()
+        assert tuple(got[c])[1:] == pytest.approx(tuple(want), abs=1e-12)
+    assert got["c"]["variance"] == 0 and M.matrix_statistics(df.limit(0), ["a"]).count() == 0
+
+
+def test_binned_information_equals_plain_counting(spark):
+    rnd = random.Random(8)
+    rows = [(rnd.randint(0, 1), rnd.choice([None, 0.0, -0.0, 1.5, rnd.gauss(0, 1)]), rnd.choice(["x", "y", "", None]), rnd.randint(1, 40), 3)
+            for _ in range(300)]
+    df = spark.createDataFrame(rows, "is_canceled int, number double, text string, agent int, same int").repartition(4)
+
+    def bins(values, exact):
+        known = [round(v, 6) for v in values if v is not None and not exact]
+        below = {v: (sum(w < v for w in known), known.count(v)) for v in set(known)}
+        return [v if v is None or exact else -(-20 * (2 * below[round(v, 6)][0] + below[round(v, 6)][1] + 1) // (2 * len(known)))
+                for v in values]
+
+    got = {r["column_name"]: r for r in M.binned_information(df, ["number", "text", "agent", "same"], exact=["agent"]).collect()}
+    for i, column in enumerate(["number", "text", "agent", "same"], 1):
+        of = bins([r[i] for r in rows], column in ("text", "agent"))
+        both = [(b, r[0]) for b, r in zip(of, rows)]
+        want = sum(both.count(p) / 300 * math.log(both.count(p) * 300 / of.count(p[0]) / sum(r[0] == p[1] for r in rows)) for p in set(both))
+        assert got[column]["bins"] == len(set(of)) and got[column]["information"] == pytest.approx(want, abs=1e-12)
+        assert got[column]["chance_level"] == pytest.approx((len(set(of)) - 1) / 600)
+
+
+def test_calibration_has_every_band(spark):
+    df = spark.createDataFrame([("train", 0.05, 0), ("train", 0.1, 1), ("train", 0.3, 0), ("test", 1.0, 1), ("test", 0.95, 0)],
+                               "dataset_split string, p double, is_canceled int")
+    got = {(r["dataset_split"], r["band"]): tuple(r)[2:] for r in M.calibration(df, "p").collect()}
+    assert len(got) == 30 and got["train", 1] == (1, 0.05, 0.0) and got["train", 2] == (1, 0.1, 1.0)
+    assert got["train", 4] == (1, 0.3, 0.0) and got["validation", 5] == (0, None, None)
+    assert got["test", 10] == (2, pytest.approx(0.975), 0.5)
 
 
 def test_auc_small_case(spark):
