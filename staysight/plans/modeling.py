@@ -261,6 +261,31 @@ def input_information(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("from_label", F.col("column_name").rlike(M.TARGET_DERIVED))
 
 
+def later_quarter_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a forest trained on earlier arrivals ranks the bookings of each later quarter."""
+    return backtest_quarters(cleaned_bookings(spark, data_dir))
+
+
+def backtest_quarters(cleaned: DataFrame) -> DataFrame:
+    """One row per arrival quarter but the first; everything is fitted on arrivals before it."""
+    spark = cleaned.sparkSession
+    dated = cleaned.where(F.col("arrival_date").isNotNull()).withColumn("_quarter", F.trunc("arrival_date", "quarter"))
+    label = F.col(schema.LABEL)
+    quarters = [tuple(r) for r in dated.groupBy("_quarter").agg(
+        F.count("*"), F.avg(label.cast("double")), F.min(label), F.max(label)).orderBy("_quarter").collect()]
+    results = []
+    for i, (start, rows, rate, least, most) in enumerate(quarters[1:], 1):
+        earlier, auc = quarters[:i], None
+        if least != most and min(q[3] for q in earlier) != max(q[4] for q in earlier):
+            split = F.when(F.col("_quarter") < F.lit(start), "train").otherwise("test")
+            known = stage(dated.where(F.col("_quarter") <= F.lit(start)).withColumn("dataset_split", split).drop("_quarter"))
+            scores = Preparation(cleaned, known, M.fit_preparation(known)).scores
+            auc = M.auc_by_split(scores.where("dataset_split = 'test'"), "cancel_probability").first()["auc"]
+        results.append((f"{start.year}Q{(start.month + 2) // 3}", sum(q[1] for q in earlier), rows, rate, auc))
+    return spark.createDataFrame(results, "arrival_quarter_label string, train_rows long, test_rows long, "
+                                          "cancellation_rate double, auc double")
+
+
 def forest_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against observed cancellation rate in ten probability bands, per split."""
     return M.calibration(prepare(spark, data_dir).scores, "cancel_probability")

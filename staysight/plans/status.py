@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staysight import schema
-from staysight.operators import cleaning, reports, status
+from staysight.operators import cleaning, history, reports, status
 from staysight.session import stage, work_dir
 from staysight.sources.sinks import write_parquet
 from staysight.sources.tables import read_bookings, read_status_changes
@@ -36,6 +36,11 @@ def status_change_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.change_quality(read_status_changes(spark, data_dir), read_bookings(spark, data_dir))
 
 
+def booking_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods of every booking's status, stored so that later changes can correct them."""
+    return history.update_history(read_status_changes(spark, data_dir), work_dir(spark, "status-history"))
+
+
 def run_apply_status_changes(spark: SparkSession, bookings: DataFrame, changes: DataFrame,
                              output_dir: str) -> DataFrame:
     """Upsert the latest changes into a stored booking table.
