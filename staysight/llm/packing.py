@@ -4,10 +4,10 @@ Documents become token ids with a closing id; only those longer than a sequence
 are cut. What is left is a cutting-stock problem over the histogram of piece
 lengths, whose size depends on the sequence length and not on the corpus:
 
-1. packing largest first is enough where it comes close to the lower bound;
-   otherwise the configuration linear program (how many sequences to fill by which
-   combination of lengths) is solved by multiplicative weights, with combinations
-   that a knapsack dynamic program finds at the current length prices;
+1. the configuration linear program (how many sequences to fill by which combination
+   of lengths) starts from the combinations that packing largest first finds. A
+   knapsack dynamic program prices them: either its bound proves them near the least
+   possible, or it finds better ones, and multiplicative weights balance all anew;
 2. the fractional solution is rounded down, and the pieces it leaves over are
    packed largest first;
 3. pieces are numbered within their length, and a number decides the sequence
@@ -145,37 +145,30 @@ def solve_fractional(histogram: dict[int, int], capacity: int) -> dict[tuple, fl
     if not len(lengths):
         return {}
     demand = np.array([histogram[length] for length in lengths.tolist()], float)
-    first = round_patterns({}, histogram, capacity)
-    found = dict.fromkeys(tuple(sorted(pattern, reverse=True)) for _, pattern in first)
-    scale, prices, best, bound = float(sum(times for times, _ in first)), lengths / capacity, None, 0.0
+    found: dict[tuple, float] = {}
+    for times, pattern in round_patterns({}, histogram, capacity):
+        found[pattern] = found.get(pattern, 0) + times
+    best, prices, bound = np.array(list(found.values()), float), lengths / capacity, 0.0
+    scale = best.sum()
     for _ in range(PRICINGS):
         choice = _best_fill(lengths, prices, capacity)
         price = dict(zip(lengths.tolist(), prices.tolist()))
         new = [_pattern(length, choice, capacity) for length in lengths.tolist()]
         bound = max(bound, demand @ prices / max(sum(price[length] * n for length, n in p) for p in new))
-        if best is not None and best.sum() <= bound * (1 + TOLERANCE):
+        if best.sum() <= bound * (1 + TOLERANCE):
             break
-        found |= dict.fromkeys(new)
-        best, prices = _balance(list(found), lengths, demand, scale)
+        found = dict.fromkeys([*found, *new])
+        amounts, prices = _balance(list(found), lengths, demand, scale)
+        best = np.append(best, np.zeros(len(found) - len(best)))
+        if amounts.sum() < best.sum():
+            best = amounts
     return {pattern: amount for pattern, amount in zip(found, best.tolist()) if amount > 0}
 
 
 def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int, tuple]]:
-    """Patterns and how often to use them, for every piece once and in few sequences.
-
-    Packing largest first often needs no more sequences than the tokens fill, up to
-    TOLERANCE; only otherwise is the linear program solved.
-    """
-    def sequences(plan: list[tuple[int, tuple]]) -> int:
-        return sum(times for times, _ in plan)
-
-    plan = round_patterns({}, histogram, capacity)
-    least = ceil(sum(length * n for length, n in histogram.items()) / capacity)
-    if sequences(plan) <= least * (1 + TOLERANCE):
-        return plan
+    """Patterns and how often to use them, for every piece once: the linear program's solution, rounded."""
     solved = solve_fractional(histogram, capacity)
-    ordered = dict(sorted(solved.items(), key=lambda item: -item[1]))
-    return min(plan, round_patterns(ordered, histogram, capacity), key=sequences)
+    return round_patterns(dict(sorted(solved.items(), key=lambda item: -item[1])), histogram, capacity)
 
 
 def round_patterns(fractional: dict[tuple, float], histogram: dict[int, int],

@@ -10,12 +10,15 @@ from __future__ import annotations
 import functools
 import os
 import re
+from collections.abc import Iterable
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-#: Words remembered per Python worker (some 150 MB); the memory starts anew beyond it.
-REMEMBERED_WORDS = 600_000
+#: Bytes of remembered words per Python worker; the memory starts anew beyond it.
+REMEMBERED_BYTES = 192 << 20
+#: What Python needs to remember a word besides its letters and ids.
+ENTRY_BYTES = 180
 #: Words that the tokenizer's own rules cut into one run of letters and one of signs.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
 
@@ -43,6 +46,7 @@ class WordTokenizer:
         for token, number in vocabulary.items():
             self.ends_word[number] = token.endswith("</w>")
         self.known: dict[str, bytes] = {"": b""}
+        self.size = 0
 
     def _merge(self, pieces: list[str]) -> list[bytes]:
         """Ids of runs of letters or signs, each free of white space."""
@@ -56,37 +60,44 @@ class WordTokenizer:
                 start = end
         return found
 
+    def _remember(self, words: Iterable[str], ids: Iterable[bytes]) -> None:
+        found = dict(zip(words, ids))
+        self.size += sum(map(len, found)) + sum(map(len, found.values())) + ENTRY_BYTES * len(found)
+        self.known |= found
+
     def learn(self, words: set[str]) -> None:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": b""}
-        plain, other = [], []
+        if self.size > REMEMBERED_BYTES:
+            self.known, self.size = {"": b""}, 0
+        # Parallel lists of text are cheaper than pairs, which the garbage collector would follow.
+        plain, letters, signs, other = [], [], [], []
         for word in words:
             if word.isascii() and word.isalpha():
-                plain.append((word, word.lower(), ""))
+                plain.append(word)
+                letters.append(word.lower())
+                signs.append("")
             elif match := PLAIN_WORD.fullmatch(word):
-                plain.append((word, match[1].lower(), match[2]))
+                plain.append(word)
+                letters.append(match[1].lower())
+                signs.append(match[2])
             else:
                 other.append(word)
-        pieces = list({p for _, letters, signs in plain for p in (letters, signs) if p})
-        ids = dict(zip(pieces, self._merge(pieces))) | {"": b""}
-        for word, letters, signs in plain:
-            self.known[word] = ids[letters] + ids[signs]
-        for word, encoding in zip(other, self.full.encode_batch_fast(other, add_special_tokens=False)):
-            self.known[word] = np.array(encoding.ids, "<u4").tobytes()
+        # A run of letters or signs is a word of its own, so other words with it know its ids.
+        pieces = list({*letters, *signs} - self.known.keys())
+        self._remember(pieces, self._merge(pieces))
+        known = self.known.__getitem__
+        self._remember(plain, [a + b for a, b in zip(map(known, letters), map(known, signs))])
+        self._remember(other, [np.array(encoding.ids, "<u4").tobytes()
+                               for encoding in self.full.encode_batch_fast(other, add_special_tokens=False)])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [_words(text) for text in texts]
-        found = [list(map(self.known.get, words)) for words in split]
-        unseen = {word for words, ids in zip(split, found) if None in ids
-                  for word, known in zip(words, ids) if known is None}
-        if unseen:
+        words = set().union(*split)
+        if unseen := words - self.known.keys():
             before = self.known
             self.learn(unseen)
             if self.known is not before:  # the memory began anew: these texts need all their words
-                self.learn({word for words in split for word in words} - self.known.keys())
-            found = [list(map(self.known.__getitem__, words)) if None in ids else ids
-                     for words, ids in zip(split, found)]
-        return [b"".join(ids) for ids in found]
+                self.learn(words - self.known.keys())
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @functools.cache
