@@ -38,9 +38,9 @@ def mark_copies(docs: DataFrame, carry: list[str] = (),
 
     The longest original text (in characters) stays, then the smallest doc_id.
     Returns doc_id, keep_id, group_size, kept, text_sha256 (of the text without
-    white space) and the ``carry`` columns. Empty and missing texts form one group. A row without a
-    doc_id stays only where no other row does; of rows that repeat the winner's
-    doc_id and length, one is kept.
+    white space) and the ``carry`` columns. Empty and missing texts form one group. Of rows equally
+    long, one without a doc_id stays only where no other does; of rows that repeat
+    the winner's doc_id and length, one is kept.
     """
     text = whole_text()
     body = without_white_space(text)
@@ -54,7 +54,8 @@ def mark_copies(docs: DataFrame, carry: list[str] = (),
         # Within a shared 128-bit hash, the second hash tells the different texts apart.
         key = ["hash", "text_sha256"]
     order = F.struct(-F.col("chars"), F.col("doc_id").isNull(), F.col("doc_id"), F.col("row"))
-    groups = rows.groupBy(*key).agg(F.min(order).alias("first"), F.count("*").alias("group_size"))
+    # Stored first, so that the join reads two plain tables and a huge group can be split.
+    groups = stage(rows.groupBy(*key).agg(F.min(order).alias("first"), F.count("*").alias("group_size")))
     return (rows.join(groups, key)
             .select("doc_id", F.col("first.doc_id").alias("keep_id"), "group_size",
                     (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256", *carry))

@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staysight.llm.texts import bounded_sample, map_texts, read_documents
+from staysight.llm.texts import map_texts, read_documents, stage
 
 #: Groups in a profile; a group outside a profile is this far out of place.
 PROFILE_SIZE = 300
-#: Documents the profiles are counted on.
-TRAINING_DOCUMENTS = 20_000
+#: Documents of each language that its profile is counted on.
+TRAINING_DOCUMENTS = 10_000
 UNKNOWN = "und"
 
 
@@ -48,8 +48,13 @@ def most_frequent(groups: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def train_profiles(docs: DataFrame) -> dict[str, np.ndarray]:
-    """A profile per value of ``lang``, from at most TRAINING_DOCUMENTS of the documents."""
-    sample = bounded_sample(docs.where("lang is not null and doc_id is not null"), TRAINING_DOCUMENTS, "doc_id")
+    """A profile per value of ``lang``, from at most TRAINING_DOCUMENTS documents of each."""
+    labelled = docs.where("lang is not null and doc_id is not null")
+    drawn = F.xxhash64(F.lit(42), "doc_id")
+    # Only hashes are ranked, and each task passes on no more than the sample can take.
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("drawn"))
+    last = labelled.select("lang", drawn.alias("drawn")).withColumn("rank", rank).where(F.col("rank") <= TRAINING_DOCUMENTS)
+    sample = labelled.join(stage(last.groupBy("lang").agg(F.max("drawn").alias("__last"))), "lang").where(drawn <= F.col("__last"))
 
     def build():
         def count(texts: list[str]):

@@ -4,8 +4,8 @@ At every level each child draws an exponential arrival time from the row's key
 and its own name, with its weight as the rate; the earliest child takes the row.
 A child therefore gets rows in proportion to its weight, and a changed weight
 moves rows only into or out of that child: nothing moves between subtrees whose
-weights stay the same. A shard that comes with a region of its own takes rows
-only into itself.
+weights stay the same. Added shards come in regions of their own, and so take rows
+only into themselves.
 """
 
 from __future__ import annotations
@@ -44,6 +44,16 @@ def cluster_tree(shards: int, per_rack: int = SHARDS_PER_RACK, per_region: int =
                                  for i in range(0, len(racks), per_region)))
 
 
+def add_shard(tree: Node) -> Node:
+    """The same tree with one more shard, which takes rows from all others and moves none between them."""
+    def numbers(node: Node) -> list[int]:
+        return [node.shard] if node.shard is not None else [n for child in node.children for n in numbers(child)]
+
+    shard = max(numbers(tree)) + 1
+    rack = Node(f"rack-of-{shard}", (Node(f"shard-{shard}", shard=shard),))
+    return Node(tree.name, (*tree.children, Node(f"region-of-{shard}", (rack,))))
+
+
 def _arrival(key: Column, node: Node) -> Column:
     # 52 hash bits as a number strictly between 0 and 1.
     drawn = (F.shiftrightunsigned(F.xxhash64(F.lit(node.name), key), 12).cast("double") + 0.5) / float(1 << 52)
@@ -83,6 +93,6 @@ def shard_documents(docs: DataFrame, tree: Node, grown: Node | None = None) -> D
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents on eight equal shards, and where a ninth would take them."""
-    placed = shard_documents(read_documents(spark, data_dir), cluster_tree(SHARDS), cluster_tree(SHARDS + 1))
+    placed = shard_documents(read_documents(spark, data_dir), cluster_tree(SHARDS), add_shard(cluster_tree(SHARDS)))
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard",
                          F.col("slot").cast("long").alias("slot"), "grown_shard")
