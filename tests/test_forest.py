@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from staysight.operators import forest
-from staysight.operators.modeling import NullInputError
+from staysight.operators.modeling import NullInputError, inputs_of
 from staysight.plans import modeling
+from staysight.plans.features import feature_table
+from staysight.sources import models
 
 
 @pytest.fixture(scope="module")
@@ -31,3 +33,38 @@ def test_stored_model_scores_unlabelled_rows_alike(prepared, tmp_path):
     assert all(0 <= r["cancel_probability"] <= 1 for r in modeling.score_with_saved(unseen, str(tmp_path)).collect())
     with pytest.raises(NullInputError):
         modeling.score_with_saved(new.withColumn("lead_time", F.lit(None).cast("int")), str(tmp_path))
+
+
+def test_the_feature_table_trains_a_model_that_scores_alike_when_reloaded(spark, prepared, tmp_path):
+    table = modeling.stage(feature_table(prepared.cleaned))
+    inputs = inputs_of(table, modeling.ENCODED_FEATURES)
+    left_out = {"row_id", "is_canceled", "reservation_status", "reservation_status_date", "arrival_date"}
+    assert sorted(inputs.names) == sorted(set(table.columns) - left_out) and len(inputs.names) == 82
+    first = {r["row_id"]: r["cancel_probability"] for r in
+             modeling.run_train_on_features(table, str(tmp_path / "data"), str(tmp_path / "out")).collect()}
+    saved = models.latest_version(spark, modeling.FEATURE_MODEL, str(tmp_path / "data"))
+    later = {r["row_id"]: r["cancel_probability"] for r in modeling.score_with_saved(table, saved).collect()}
+    assert later == pytest.approx(first) and len(first) == table.count()
+    report = spark.read.option("header", True).csv(str(tmp_path / "out/feature_selection_report"))
+    flagged = {r["feature_name"] for r in report.where("is_target_derived_feature = 'true'").collect()}
+    assert {"country_hist_cancel_rate_scaled", "cancellation_risk_score_scaled", "is_high_risk_agent_scaled"} <= flagged
+
+
+def test_landing_lines_are_scored_by_the_newest_complete_model(spark, prepared, tmp_path):
+    data = str(tmp_path / "data")
+    assert models.latest_version(spark, "forest", data) is None
+    models.save_version(spark, "forest", data, lambda folder: None)
+    newest = models.save_version(spark, "forest", data + "/", lambda folder: modeling.save_model(prepared, folder))
+    with pytest.raises(ZeroDivisionError):  # a save that stops half-way is never found
+        models.save_version(spark, "forest", data, lambda folder: 1 / 0)
+    assert models.latest_version(spark, "forest", data).endswith(newest.rsplit("/", 1)[-1])
+
+    lines = prepared.cleaned.drop("total_stays", "arrival_date").orderBy("row_id").limit(40).select(
+        F.lit("a.csv").alias("file_name"), F.col("row_id").alias("line_no"), "*").drop("row_id")
+    gaps = lines.withColumns({"file_name": F.lit("b.csv"), "adr": F.when(F.col("adults") < 0, F.col("adr")), "agent": F.lit(None).cast("int")})
+    unknown = lines.withColumns({"file_name": F.lit("c.csv"), "is_canceled": F.lit(None).cast("int"), "reservation_status": F.lit("?")})
+    scores = modeling.score_landing_lines(lines.union(gaps).union(unknown), newest, str(tmp_path / "scores")).collect()
+    by_file = {f: {r["line_no"]: r["cancel_probability"] for r in scores if r["file_name"] == f} for f in ("a.csv", "b.csv", "c.csv")}
+    assert by_file["a.csv"] == by_file["c.csv"] and len(by_file["a.csv"]) == 40
+    assert set(by_file["b.csv"].values()) == {None}
+    assert tuple(spark.read.parquet(str(tmp_path / "scores/counts")).first()) == (120, 40)
