@@ -48,13 +48,12 @@ def most_frequent(groups: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def train_profiles(docs: DataFrame) -> dict[str, np.ndarray]:
-    """A profile per value of ``lang``, from at most TRAINING_DOCUMENTS documents of each."""
+    """A profile per value of ``lang``, from about TRAINING_DOCUMENTS documents of each, or all if fewer."""
     labelled = docs.where("lang is not null and doc_id is not null")
-    drawn = F.xxhash64(F.lit(42), "doc_id")
-    # Only hashes are ranked, and each task passes on no more than the sample can take.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("drawn"))
-    last = labelled.select("lang", drawn.alias("drawn")).withColumn("rank", rank).where(F.col("rank") <= TRAINING_DOCUMENTS)
-    sample = labelled.join(stage(last.groupBy("lang").agg(F.max("drawn").alias("__last"))), "lang").where(drawn <= F.col("__last"))
+    sizes = stage(labelled.groupBy("lang").agg(F.count("*").alias("__documents")))
+    # A document is drawn if its hash lies in the share that its language needs.
+    drawn = F.pmod(F.xxhash64(F.lit(42), "doc_id"), F.lit(1 << 20)) * F.col("__documents") < F.lit(TRAINING_DOCUMENTS << 20)
+    sample = labelled.join(sizes, "lang").where(drawn)
 
     def build():
         def count(texts: list[str]):
