@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from staysight import schema
 from staysight.functions import dates, labels
 from staysight.functions.numeric import safe_ratio
-from staysight.operators.ranking import (percentile_p, percentile_score, prefix_totals,
-                                         quantile_values)
+from staysight.operators.ranking import percentile_p, percentile_score, quantile_values
 from staysight.session import stage
 
 # History is ordered by arrival, then outcome date (missing last), then row id.
@@ -26,6 +25,9 @@ HISTORY_ORDER = ["arrival_date", "reservation_status_date", schema.ID_COLUMN]
 RATE_KEYS = ["customer_group", "country", "agent", "hotel"]
 MEAN_KEYS = ["hotel", "city", "customer_group"]
 
+# Rows of the history that one task sorts.
+STRETCH_ROWS = 2_000_000
+
 # Minimum earlier rows for a country / agent to be judged, and the quantile judged against.
 HIGH_RISK_MIN_ROWS = {"country": 50, "agent": 30}
 HIGH_RISK_QUANTILE = 0.75
@@ -178,48 +180,62 @@ def add_customer_group_features(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- history
 
 
+def _stretches(df: DataFrame, num_buckets: int | None) -> int:
+    """Stretches of the history, each small enough for one task to sort."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return num_buckets or max(partitions, -(-df.count() // STRETCH_ROWS))
+
+
+def _carried(stretches: DataFrame, key: str, sums: list[str]) -> DataFrame:
+    """For every key and stretch it occurs in: its totals over all earlier stretches."""
+    totals = stretches.where(F.col(key).isNotNull()).groupBy(key, "_stretch").agg(*[F.sum(c).alias(c) for c in sums])
+    earlier = Window.partitionBy(key).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select(key, "_stretch", *[F.sum(c).over(earlier).alias(c) for c in sums]).where(F.col("_n").isNotNull())
+
+
 def history(df: DataFrame, rate_keys: list[str] | None = None,
             mean_keys: list[str] | None = None, num_buckets: int | None = None) -> DataFrame:
     """Per row_id: earlier-row counts, cancellation rates and mean adr per key.
 
-    All keys go through one long (key name, key value) table, so one range
-    partitioning and one window serve every key. A NULL key, or a key with no
+    The rows are cut once, in history order, into stretches of bounded size. A key's totals over
+    earlier stretches enter each stretch as one more row before the others, so every
+    key's running totals come from sorting within the stretch: no row is copied per
+    key, and a hot key is spread like any other. A NULL key, or a key with no
     earlier row, gives count 0 and rate 0; its mean falls back to the mean
     adr of all rows.
     """
     rate_keys = RATE_KEYS if rate_keys is None else rate_keys
     mean_keys = MEAN_KEYS if mean_keys is None else mean_keys
     keys = list(dict.fromkeys(rate_keys + mean_keys))
-    base = df.select(schema.ID_COLUMN, "customer_group_key", "country", "agent", "hotel", "city",
-                     *[c for c in HISTORY_ORDER if c != schema.ID_COLUMN], "is_canceled", "adr")
-    long = None
+    sums = ["_n", "_canceled", "_adr", "_adr_rows"]
+    count = _stretches(df, num_buckets)
+    # Stored once: the bounds of a range exchange may differ between two plans that read it.
+    rows = stage(df.select(
+        *HISTORY_ORDER, *[_key_column(k).alias(f"_{k}") for k in keys], F.lit(1).cast("long").alias("_n"),
+        F.coalesce(F.col("is_canceled").cast("long"), F.lit(0)).alias("_canceled"),
+        F.coalesce(F.col("adr").cast("double"), F.lit(0.0)).alias("_adr"), F.col("adr").isNotNull().cast("long").alias("_adr_rows"))
+        .repartitionByRange(count, *[F.col(c).asc_nulls_last() for c in HISTORY_ORDER])
+        .withColumn("_stretch", F.spark_partition_id()))
+    whole = rows.withColumn("_carried", F.lit(False))
     for k in keys:
-        part = base.select(F.lit(k).alias("_key_name"), _key_column(k).alias("_key"),
-                           *HISTORY_ORDER, F.col("is_canceled").cast("long").alias("is_canceled"),
-                           F.col("adr").cast("double").alias("adr"),
-                           F.col("adr").isNotNull().cast("long").alias("adr_rows"))
-        long = part if long is None else long.unionByName(part)
-    long = long.where(F.col("_key").isNotNull())
-    pre = prefix_totals(long, HISTORY_ORDER, ["_key_name", "_key"],
-                        sums=["is_canceled", "adr", "adr_rows"], prefix="h", num_buckets=num_buckets)
-    aggs = []
+        whole = whole.unionByName(_carried(rows, f"_{k}", sums).withColumn("_carried", F.lit(True)), allowMissingColumns=True)
+    # Rows dealt out by stretch already meet what a window per (stretch, key) needs.
+    running = whole.repartition(count, "_stretch")
     for k in keys:
-        mine = F.col("_key_name") == k
-        aggs += [F.max(F.when(mine, F.col("h_count"))).alias(f"_{k}_n"),
-                 F.max(F.when(mine, F.col("h_is_canceled"))).alias(f"_{k}_c"),
-                 F.max(F.when(mine, F.col("h_adr"))).alias(f"_{k}_s"),
-                 F.max(F.when(mine, F.col("h_adr_rows"))).alias(f"_{k}_m")]
-    wide = pre.groupBy(schema.ID_COLUMN).agg(*aggs)
+        earlier = (Window.partitionBy("_stretch", f"_{k}")
+                   .orderBy(F.desc("_carried"), *[F.col(c).asc_nulls_last() for c in HISTORY_ORDER])
+                   .rowsBetween(Window.unboundedPreceding, -1))
+        needed = [*(["_n", "_canceled"] if k in rate_keys else []), *(["_adr", "_adr_rows"] if k in mean_keys else [])]
+        running = running.select("*", *[F.when(F.col(f"_{k}").isNotNull(), F.sum(c).over(earlier)).alias(f"_{k}{c}") for c in needed])
     global_mean = df.agg(F.avg(F.col("adr").cast("double")).alias("_global_adr"))
-    joined = df.select(schema.ID_COLUMN).join(wide, schema.ID_COLUMN, "left") \
-        .crossJoin(F.broadcast(global_mean))
+    joined = running.where("not _carried").crossJoin(F.broadcast(global_mean))
     cols = [F.col(schema.ID_COLUMN)]
     for k in rate_keys:
-        n = F.coalesce(F.col(f"_{k}_n"), F.lit(0)).cast("long")
-        rate = F.coalesce(safe_ratio(F.col(f"_{k}_c"), F.col(f"_{k}_n")), F.lit(0.0))
-        cols += [n.alias(f"{k}_hist_booking_count"), rate.alias(f"{k}_hist_cancel_rate")]
+        rate = F.coalesce(safe_ratio(F.col(f"_{k}_canceled"), F.col(f"_{k}_n")), F.lit(0.0))
+        cols += [F.coalesce(F.col(f"_{k}_n"), F.lit(0)).cast("long").alias(f"{k}_hist_booking_count"),
+                 rate.alias(f"{k}_hist_cancel_rate")]
     for k in mean_keys:
-        mean = F.coalesce(safe_ratio(F.col(f"_{k}_s"), F.col(f"_{k}_m")), F.col("_global_adr"))
+        mean = F.coalesce(safe_ratio(F.col(f"_{k}_adr"), F.col(f"_{k}_adr_rows")), F.col("_global_adr"))
         cols.append(mean.alias(f"{k}_hist_avg_adr"))
     return joined.select(*cols)
 
