@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from staysight import schema
 from staysight.operators import cleaning
 from staysight.plans.common import cleaned_bookings
+from staysight.sources.published import new_version, published_dir
+from staysight.sources.sinks import write_parquet
 from staysight.sources.tables import read_bookings
 
 
@@ -54,10 +56,9 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def modeling_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned bookings without the outcome columns that reveal the label, stored as Parquet."""
-    from staysight.session import work_dir
-    from staysight.sources.sinks import write_parquet
-    path = write_parquet(cleaning.drop_leakage(cleaned_bookings(spark, data_dir, materialize=False)),
-                         f"{work_dir(spark, 'modeling-base')}/modeling_base")
+    base = cleaning.drop_leakage(cleaned_bookings(spark, data_dir, materialize=False))
+    with new_version(spark, published_dir(spark, "modeling-base", data_dir)) as out:
+        path = write_parquet(base, f"{out}/modeling_base")
     return spark.read.parquet(path)
 
 

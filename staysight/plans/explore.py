@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from staysight.operators import explore as X
 from staysight.operators import features as FT
 from staysight.plans.common import cleaned_bookings
-from staysight.session import stage, work_dir
+from staysight.session import stage
+from staysight.sources.published import new_version, published_dir
 from staysight.sources.sinks import write_report_csv
 
 
@@ -80,12 +81,12 @@ def weekend_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_explore_bookings(spark: SparkSession, data_dir: str,
                          output_dir: str | None = None) -> DataFrame:
     """Build every exploratory table from one staged input and write each as CSV."""
-    out = output_dir or work_dir(spark, "explore")
     data = exploration_input(cleaned_bookings(spark, data_dir), with_rfm=True)
     sizes = []
-    for name, fn in X.EXPLORE_TABLES.items():
-        path = write_report_csv(fn(data), f"{out}/{name}")
-        sizes.append((name, spark.read.option("header", "true").csv(path).count()))
+    with new_version(spark, output_dir or published_dir(spark, "explore", data_dir)) as out:
+        for name, fn in X.EXPLORE_TABLES.items():
+            path = write_report_csv(fn(data), f"{out}/{name}")
+            sizes.append((name, spark.read.option("header", "true").csv(path).count()))
     return spark.createDataFrame(sizes, "table_name string, row_count bigint")
 
 

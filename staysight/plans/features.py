@@ -9,7 +9,8 @@ from staysight import schema
 from staysight.operators import features as FT
 from staysight.operators.ranking import percentile_score, percentile_scores
 from staysight.plans.common import cleaned_bookings
-from staysight.session import stage, work_dir
+from staysight.session import stage
+from staysight.sources.published import new_version, published_dir
 from staysight.sources.sinks import write_parquet
 
 ID = schema.ID_COLUMN
@@ -34,8 +35,9 @@ def feature_table(cleaned: DataFrame) -> DataFrame:
 def run_build_features(spark: SparkSession, data_dir: str,
                        output_dir: str | None = None) -> DataFrame:
     """Build and store the feature table; return it as stored."""
-    out = output_dir or work_dir(spark, "features")
-    path = write_parquet(feature_table(cleaned_bookings(spark, data_dir)), f"{out}/features")
+    table = feature_table(cleaned_bookings(spark, data_dir))
+    with new_version(spark, output_dir or published_dir(spark, "features", data_dir)) as out:
+        path = write_parquet(table, f"{out}/features")
     return spark.read.parquet(path)
 
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staysight import schema
 from staysight.operators import cleaning, history, reports, status
 from staysight.session import stage, work_dir
+from staysight.sources.published import new_version, published_dir
 from staysight.sources.sinks import write_parquet
 from staysight.sources.tables import read_bookings, read_status_changes
 
@@ -43,19 +45,21 @@ def booking_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_apply_status_changes(spark: SparkSession, bookings: DataFrame, changes: DataFrame,
                              output_dir: str) -> DataFrame:
-    """Upsert the latest changes into a stored booking table.
+    """Publish the bookings with their latest changes in place of the stored booking table.
 
-    Writes the merged table to a new version folder and the unmatched
-    changes beside it; re-running over the same inputs rewrites the same
-    rows, so a restart after a stop is harmless. Returns the merged table.
+    The same version holds the changes of unknown bookings and a table of counts: all
+    bookings, those changed and the unmatched changes. Readers see the earlier version
+    until all three are written, so a restart after a stop is harmless. Returns
+    the merged table.
     """
-    merged = status.merge_status(bookings, changes)
-    path = write_parquet(merged, f"{output_dir}/bookings")
-    write_parquet(status.orphan_changes(changes, bookings), f"{output_dir}/unmatched_changes")
-    return spark.read.parquet(path)
+    with new_version(spark, output_dir) as out:
+        merged = spark.read.parquet(write_parquet(status.merge_status(bookings, changes), f"{out}/bookings"))
+        unmatched = spark.read.parquet(write_parquet(status.orphan_changes(changes, bookings), f"{out}/unmatched_changes"))
+        counts = merged.agg(F.count("*").alias("bookings"), F.count("last_change_id").alias("changed_bookings"))
+        write_parquet(counts.crossJoin(unmatched.agg(F.count("*").alias("unmatched_changes"))), f"{out}/counts")
+    return merged
 
 
 def merged_bookings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    out = output_dir or work_dir(spark, "status")
-    return run_apply_status_changes(spark, read_bookings(spark, data_dir),
-                                    read_status_changes(spark, data_dir), out)
+    return run_apply_status_changes(spark, read_bookings(spark, data_dir), read_status_changes(spark, data_dir),
+                                    output_dir or published_dir(spark, "status", data_dir))

@@ -7,29 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from staysight.operators import cleaning, reports, star, summaries
 from staysight.operators.storage import narrowed, storage_types
 from staysight.plans.common import build_star_frames, check_star, cleaned_bookings, star_of
-from staysight.session import stage, work_dir
+from staysight.session import stage
+from staysight.sources.published import new_version, published_dir, read_published
 from staysight.sources.sinks import write_csv, write_parquet, write_report_csv
 
 
 def summary_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort summary of cleaned bookings, stored as Parquet."""
-    return _stored(spark, summaries.summary_customer(cleaned_bookings(spark, data_dir, materialize=False)),
+    return _stored(spark, data_dir, summaries.summary_customer(cleaned_bookings(spark, data_dir, materialize=False)),
                    "summary_customer")
 
 
 def summary_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hotel-and-city summary of cleaned bookings, stored as Parquet."""
-    return _stored(spark, summaries.summary_hotel(cleaned_bookings(spark, data_dir, materialize=False)), "summary_hotel")
+    return _stored(spark, data_dir, summaries.summary_hotel(cleaned_bookings(spark, data_dir, materialize=False)), "summary_hotel")
 
 
 def calendar_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar parts of the observed arrival dates, stored as Parquet."""
-    return _stored(spark, summaries.calendar_table(cleaned_bookings(spark, data_dir, materialize=False)), "calendar_table")
+    return _stored(spark, data_dir, summaries.calendar_table(cleaned_bookings(spark, data_dir, materialize=False)), "calendar_table")
 
 
 def summary_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-arrival-date summary of cleaned bookings, stored as Parquet in date order."""
-    return _stored(spark, summaries.summary_daily(cleaned_bookings(spark, data_dir, materialize=False)), "summary_daily",
+    return _stored(spark, data_dir, summaries.summary_daily(cleaned_bookings(spark, data_dir, materialize=False)), "summary_daily",
                    sort_by=["arrival_date"]).orderBy("arrival_date")
 
 
@@ -52,7 +53,7 @@ def fact_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booking fact table, stored ordered by date_id."""
     # Each dimension is read once here and the fact is written anyway: no staging.
     s = build_star_frames(cleaned_bookings(spark, data_dir), materialize=False)
-    return _stored(spark, s.fact, "fact_bookings", sort_by=["date_id", "booking_id"])
+    return _stored(spark, data_dir, s.fact, "fact_bookings", sort_by=["date_id", "booking_id"])
 
 
 def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,6 @@ def run_build_tables(spark: SparkSession, data_dir: str, output_dir: str | None
     The cleaned table is stored with narrowed types (values unchanged); the
     others are derived from it, so the cleaning runs once.
     """
-    out = output_dir or work_dir(spark, "tables")
     cleaned = cleaned_bookings(spark, data_dir)
     stored = narrowed(cleaned, storage_types(cleaned))
     tables = {
@@ -90,10 +90,11 @@ def run_build_tables(spark: SparkSession, data_dir: str, output_dir: str | None
         "summary_daily": summaries.summary_daily(cleaned),
     }
     sizes = []
-    for name, df in tables.items():
-        path = write_parquet(df, f"{out}/{name}")
-        back = spark.read.parquet(path)
-        sizes.append((name, back.count(), len(back.columns)))
+    with new_version(spark, output_dir or published_dir(spark, "tables", data_dir)) as out:
+        for name, df in tables.items():
+            path = write_parquet(df, f"{out}/{name}")
+            back = spark.read.parquet(path)
+            sizes.append((name, back.count(), len(back.columns)))
     return _sizes(spark, sizes)
 
 
@@ -110,7 +111,6 @@ def run_build_star(spark: SparkSession, data_dir: str, output_dir: str | None =
     row lacks an arrival date. The fact is stored ordered by date_id so that
     date filters skip row groups.
     """
-    out = output_dir or work_dir(spark, "star")
     cleaned = cleaned_bookings(spark, data_dir)
     s = build_star_frames(cleaned)
     check_star(s)
@@ -119,10 +119,11 @@ def run_build_star(spark: SparkSession, data_dir: str, output_dir: str | None =
                   "date_id", "booking_id")}
     sizes = []
     published = {}
-    for name, df in tables.items():
-        path = write_parquet(df, f"{out}/{name}")
-        published[name] = spark.read.parquet(path)
-        sizes.append((name, published[name].count(), len(published[name].columns)))
+    with new_version(spark, output_dir or published_dir(spark, "star", data_dir)) as out:
+        for name, df in tables.items():
+            path = write_parquet(df, f"{out}/{name}")
+            published[name] = spark.read.parquet(path)
+            sizes.append((name, published[name].count(), len(published[name].columns)))
     view = star.analysis_view(published["fact_bookings"], published["dim_hotel"],
                               published["dim_customer"], published["dim_date"])
     view.createOrReplaceTempView(view_name)
@@ -136,22 +137,22 @@ def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_export_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the star, run the thirteen reports over its view, write one CSV each."""
-    out = output_dir or work_dir(spark, "reports")
-    run_build_star(spark, data_dir, f"{out}/star", view_name="analysis_view")
+    folder = output_dir or published_dir(spark, "reports", data_dir)
+    run_build_star(spark, data_dir, f"{folder}/star", view_name="analysis_view")
     view = stage(spark.table("analysis_view"))
-    fact = spark.read.parquet(f"{out}/star/fact_bookings")
-    days = spark.read.parquet(f"{out}/star/dim_date")
+    fact, days = read_published(spark, f"{folder}/star", "fact_bookings", "dim_date")
     results = {name: fn(view) for name, fn in reports.VIEW_REPORTS.items()}
     results["cancellation_rate_time_trend"] = reports.cancellation_rate_time_trend(fact, days)
     sizes = []
-    for name in ["booking_overview", "cancel_rate_by_hotel", "market_segment_share",
-                 "distribution_channel_share", "monthly_booking_trend", "quarterly_booking_trend",
-                 "cancellation_rate_time_trend", "room_type_distribution", "meal_distribution",
-                 "country_booking_behavior_top20", "lead_time_cancel_rate",
-                 "repeated_guest_behavior", "deposit_type_cancel_rate"]:
-        path = write_report_csv(results[name], f"{out}/{name}")
-        back = spark.read.option("header", "true").csv(path)
-        sizes.append((name, back.count()))
+    with new_version(spark, folder) as out:
+        for name in ["booking_overview", "cancel_rate_by_hotel", "market_segment_share",
+                     "distribution_channel_share", "monthly_booking_trend", "quarterly_booking_trend",
+                     "cancellation_rate_time_trend", "room_type_distribution", "meal_distribution",
+                     "country_booking_behavior_top20", "lead_time_cancel_rate",
+                     "repeated_guest_behavior", "deposit_type_cancel_rate"]:
+            path = write_report_csv(results[name], f"{out}/{name}")
+            back = spark.read.option("header", "true").csv(path)
+            sizes.append((name, back.count()))
     return spark.createDataFrame(sizes, "report_name string, row_count bigint")
 
 
@@ -165,21 +166,22 @@ def run_clean_bookings_job(spark: SparkSession, data_dir: str,
     """Clean raw bookings; write them as Parquet and headed CSV and the stage counts
     as a small table; return the stored cleaned table."""
     from staysight.sources.tables import read_bookings
-    out = output_dir or work_dir(spark, "cleaned")
     raw = read_bookings(spark, data_dir)
     result = cleaning.clean(raw)
-    path = write_parquet(result.cleaned, f"{out}/cleaned_bookings")
-    stored = spark.read.parquet(path)
-    write_csv(stored, f"{out}/cleaned_bookings_csv")
-    counts = cleaning.funnel(cleaning.CleaningResult(stored, result.filled, result.price_kept,
-                                                     result.stay_kept, result.price_fences,
-                                                     result.stay_fences), raw)
-    write_parquet(counts, f"{out}/cleaning_funnel")
+    with new_version(spark, output_dir or published_dir(spark, "cleaned", data_dir)) as out:
+        path = write_parquet(result.cleaned, f"{out}/cleaned_bookings")
+        stored = spark.read.parquet(path)
+        write_csv(stored, f"{out}/cleaned_bookings_csv")
+        counts = cleaning.funnel(cleaning.CleaningResult(stored, result.filled, result.price_kept,
+                                                         result.stay_kept, result.price_fences,
+                                                         result.stay_fences), raw)
+        write_parquet(counts, f"{out}/cleaning_funnel")
     return stored
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str, sort_by: list[str] | None = None) -> DataFrame:
-    """Write a table under a fresh run folder, replacing earlier output, and read it back."""
-    out = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by) if sort_by else df
-    path = write_parquet(out, f"{work_dir(spark, name)}/{name}")
+def _stored(spark: SparkSession, data_dir: str, df: DataFrame, name: str, sort_by: list[str] | None = None) -> DataFrame:
+    """Publish a table in place of its earlier version and read it back."""
+    ordered = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by) if sort_by else df
+    with new_version(spark, published_dir(spark, name, data_dir)) as out:
+        path = write_parquet(ordered, f"{out}/{name}")
     return spark.read.parquet(path)
