@@ -68,6 +68,15 @@ def test_repeats_keep_lowest_id(spark):
     assert groups == {3: 3, 9: 1}
 
 
+def test_only_lines_that_share_a_hash_are_grouped(spark, capsys):
+    # A hash passes over missing values, so the first two lines share one.
+    df = _bookings(spark, [{"agent": None, "company": 4}, {"agent": 4, "company": None}, {"adr": 1.0}, {"adr": 1.0}, {}])
+    kept = cleaning.deduplicate(df)
+    assert sorted(r["row_id"] for r in kept.collect()) == [1, 2, 3, 5]
+    kept.explain()
+    assert "LeftAnti" in capsys.readouterr().out
+
+
 def test_calendar_iso_week(spark):
     df = _bookings(spark, [{"arrival_date_month": "December", "arrival_date_day_of_month": 30}])
     cleaned = cleaning.normalize_dates(df).withColumn("total_stays", F.lit(3))
