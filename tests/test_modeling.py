@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -151,3 +152,16 @@ def test_bounded_sample_takes_first_in_seeded_order(spark):
     train = [i for i in range(200) if i % 4]
     want = sorted(sorted(train, key=lambda i: (hashlib.md5(f"sample:42:{i}".encode()).hexdigest(), i))[:25])
     assert got == want
+
+
+def test_split_does_not_shuffle_the_table(spark, capsys):
+    df = spark.createDataFrame([(i, i % 2, "x") for i in range(100)], "row_id long, is_canceled int, note string")
+    M.stratified_split(df).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_split_counts_rows_without_an_id_as_training_rows(spark):
+    df = spark.createDataFrame([(i if i < 90 else None, 0) for i in range(100)], "row_id long, is_canceled int")
+    rows = M.stratified_split(df).collect()
+    assert sorted(Counter(r["dataset_split"] for r in rows).items()) == [("test", 10), ("train", 70), ("validation", 20)]
+    assert {r["dataset_split"] for r in rows if r["row_id"] is None} == {"train"}
