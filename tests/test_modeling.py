@@ -165,3 +165,11 @@ def test_split_counts_rows_without_an_id_as_training_rows(spark):
     rows = M.stratified_split(df).collect()
     assert sorted(Counter(r["dataset_split"] for r in rows).items()) == [("test", 10), ("train", 70), ("validation", 20)]
     assert {r["dataset_split"] for r in rows if r["row_id"] is None} == {"train"}
+
+
+def test_correlation_matrix_has_no_aggregate_per_pair(spark, monkeypatch):
+    df = spark.createDataFrame([(float(i), float(-i), float(i % 3), 5.0) for i in range(12)], "a double, b double, c double, d double")
+    monkeypatch.delattr(type(df), "agg")
+    found = {(r["feature_a"], r["feature_b"]): r["correlation"] for r in M.correlation_matrix(df, ["a", "b", "c", "d"]).collect()}
+    assert found["a", "b"] == pytest.approx(-1) and found["a", "d"] == 0 and found["d", "d"] == 1
+    assert found["a", "c"] == found["c", "a"] == pytest.approx(df.corr("a", "c"))
