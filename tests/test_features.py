@@ -2,6 +2,7 @@ import datetime
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from staysight.operators.features import history
 from staysight.plans import features as FP
@@ -52,3 +53,12 @@ def test_history_with_ties_missing_keys_and_a_hot_key(spark):
                 assert mine[f"{name}_hist_booking_count"] == len(earlier)
                 assert mine[f"{name}_hist_cancel_rate"] == pytest.approx(sum(r[8] for r in earlier) / max(len(earlier), 1))
                 assert mine[f"{name}_hist_avg_adr"] == pytest.approx(sum(paid) / len(paid))
+
+
+def test_every_stretch_of_the_history_has_a_task_of_its_own(spark):
+    day = datetime.date(2020, 1, 1)
+    rows = [(i, day + datetime.timedelta(i), day, "group", i % 2, 50.0) for i in range(400)]
+    df = spark.createDataFrame(rows, "row_id long, arrival_date date, reservation_status_date date, "
+                                     "customer_group_key string, is_canceled int, adr double")
+    found = history(df, ["customer_group"], [], num_buckets=8)
+    assert found.groupBy(F.spark_partition_id()).count().count() == 8

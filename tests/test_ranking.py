@@ -97,3 +97,10 @@ def test_quantiles_interpolate_the_same_way_at_any_size(spark):
     low, high = 95.41, 97.76
     assert ranking.quantile_values(df, "adr", [0.75]) == [low + 0.75 * (high - low)]
     assert ranking.quantile_values(df.where("adr < 0"), "adr", [0.25, 0.75]) == [None, None]
+
+
+def test_scoring_moves_no_rows(spark, capsys):
+    df = spark.createDataFrame([(i, i % 7) for i in range(50)], "id long, v int")
+    ranking.percentile_score(df, "v", "s").explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and "Exchange" not in plan
