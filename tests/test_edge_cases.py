@@ -156,3 +156,12 @@ def test_cleaning_funnel_counts_agree(spark, sf001):
     order = ["raw", "after_fill", "after_price_filter", "after_stay_filter", "after_dedup", "final"]
     assert all(got[a] >= got[b] for a, b in zip(order, order[1:]))
     assert got["removed"] == got["raw"] - got["final"]
+
+
+def test_more_bookings_are_compared_by_more_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(cleaning, "COMPARED_ROWS", 2)
+    df = spark.createDataFrame([(i, i // 2) for i in range(60)], "row_id long, v int")
+    found = cleaning.deduplicate(df, ["v"])
+    found.explain()
+    assert ", 30)" in capsys.readouterr().out
+    assert sorted(r["row_id"] for r in found.collect()) == list(range(0, 60, 2))
