@@ -68,3 +68,10 @@ def test_landing_lines_are_scored_by_the_newest_complete_model(spark, prepared,
     assert by_file["a.csv"] == by_file["c.csv"] and len(by_file["a.csv"]) == 40
     assert set(by_file["b.csv"].values()) == {None}
     assert tuple(spark.read.parquet(str(tmp_path / "scores/counts")).first()) == (120, 40)
+
+
+def test_the_order_of_the_matrix_does_not_change_the_training_rows(spark):
+    rows = [(i, i % 2, "train", float(i)) for i in range(60)]
+    fields = "row_id long, is_canceled int, dataset_split string, x double"
+    first, second = (forest.training_vectors(spark.createDataFrame(r, fields), ["x"]).collect() for r in (rows, rows[::-1]))
+    assert first == second and len(first) == 60
