@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staysight import schema
 from staysight.operators import cleaning, features, quality, star, summaries
+from staysight.sources.tables import read_bookings
 
 
 def _bookings(spark, rows):
@@ -165,3 +166,16 @@ def test_more_bookings_are_compared_by_more_tasks(spark, monkeypatch, capsys):
     found.explain()
     assert ", 30)" in capsys.readouterr().out
     assert sorted(r["row_id"] for r in found.collect()) == list(range(0, 60, 2))
+
+
+def test_bookings_are_shuffled_once_to_find_repeats(spark, tmp_path, capsys):
+    _bookings(spark, [{}, {}, {"lead_time": 11}]).write.parquet(f"{tmp_path}/hotel_bookings.parquet")
+    raw = read_bookings(spark, str(tmp_path))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        kept = cleaning.deduplicate(cleaning.fill_missing(raw.select(schema.ID_COLUMN, *schema.SOURCE_NAMES)))
+        kept.explain()
+        assert capsys.readouterr().out.count("ReusedExchange") == 2
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert kept.count() == 2

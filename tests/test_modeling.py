@@ -154,6 +154,15 @@ def test_bounded_sample_takes_first_in_seeded_order(spark):
     assert got == want
 
 
+def test_bounded_sample_counts_repeated_ids_and_does_not_shuffle(spark, capsys):
+    split = spark.createDataFrame([(i // 2 if i < 90 else None, "train") for i in range(100)], "row_id long, dataset_split string")
+    sample = M.bounded_sample(split, rows=95)
+    sample.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert Counter(r["row_id"] for r in sample.collect()) == {None: 5} | {i: 2 for i in range(45)}
+    assert M.bounded_sample(split, rows=33).count() == 33 and M.bounded_sample(split, rows=500).count() == 100
+
+
 def test_split_does_not_shuffle_the_table(spark, capsys):
     df = spark.createDataFrame([(i, i % 2, "x") for i in range(100)], "row_id long, is_canceled int, note string")
     M.stratified_split(df).explain()
