@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from staysight.functions.labels import sanitized_name
 from staysight.operators import modeling as M
+from staysight.plans.modeling import Preparation
 
 
 def test_split_sizes_and_quotas():
@@ -182,3 +183,17 @@ def test_correlation_matrix_has_no_aggregate_per_pair(spark, monkeypatch):
     found = {(r["feature_a"], r["feature_b"]): r["correlation"] for r in M.correlation_matrix(df, ["a", "b", "c", "d"]).collect()}
     assert found["a", "b"] == pytest.approx(-1) and found["a", "d"] == 0 and found["d", "d"] == 1
     assert found["a", "c"] == found["c", "a"] == pytest.approx(df.corr("a", "c"))
+
+
+def test_matrix_is_not_shuffled_to_meet_its_sample(spark, capsys):
+    p = Preparation(None, None, None)
+    p.matrix = spark.range(100).select(F.col("id").alias("row_id"), F.lit(1.0).alias("x"))
+    p.sample = spark.range(5).withColumnRenamed("id", "row_id")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p.sampled_matrix.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert sorted(r["row_id"] for r in p.sampled_matrix.collect()) == [0, 1, 2, 3, 4]
