@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -207,6 +208,43 @@ def test_mix_stays_within_one_block_of_the_requested_weights(spark, weights):
     assert _furthest_off(mixed.collect(), weights) < 20_000
 
 
+def test_blocks_come_by_earliest_deadline(spark):
+    """The order of whole blocks equals that of a plain loop over all of them."""
+    rng = random.Random(8)
+    rows = [(i, "x" * rng.randint(0, 90), rng.choice("aaaaabbbc")) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    total = Counter()
+    for _, text, source in rows:
+        total[source] += len(text) + 1
+    mixed = mixing.mix_sources(docs, dict(total), 1500).orderBy("__turn").select("source", "__block", F.length("text") + 1).collect()
+    found = [(block, sum(r[2] for r in of_block)) for block, of_block in itertools.groupby(mixed, key=lambda r: (r[0], r[1]))]
+    waiting, before = [], Counter()
+    for (source, block), size in sorted(found):
+        pace = sum(total.values()) / total[source]
+        waiting.append((before[source] * pace, (before[source] + size) * pace, (source, block), size))
+        before[source] += size
+    expected, done = [], 0
+    while waiting:
+        # Nothing may be released yet by a rounding error.
+        ready = [w for w in waiting if w[0] <= done] or [min(waiting)]
+        following = min(ready, key=lambda w: w[1:3])
+        waiting.remove(following)
+        expected.append(following[2])
+        done += following[3]
+    assert len(expected) > 60 and [block for block, _ in found] == expected
+
+
+def test_stretches_of_the_mix_follow_each_other(spark, monkeypatch):
+    """Sources keep their weights over many stretches, each scheduled alone, and weight 0 comes last."""
+    monkeypatch.setattr(mixing, "STRETCH_BLOCKS", 5)
+    rows = [(i, "x" * (i * 7919 % 300), "abbcccz"[i % 7]) for i in range(7000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = {"a": 0.2, "b": 0.3, "c": 0.5}
+    mixed = mixing.mix_sources(docs, weights | {"z": 0}, 5000).select("source", "__turn", (F.length("text") + 1).alias("size")).collect()
+    assert len(mixed) == 7000 and {r.source for r in mixed if r["__turn"] == float("inf")} == {"z"}
+    assert _furthest_off([r for r in mixed if r.source != "z"], weights) < 5000
+
+
 def test_small_sources_keep_their_own_weight(spark):
     """A high target for the smallest of many sources brings it first."""
     rows = [(i, "x" * (10 if i % 150 == 7 else 100), f"s{i % 150}") for i in range(3000)]
